@@ -18,6 +18,7 @@ from fundlens.operators.holdings import (
     with_quantity_delta,
 )
 from fundlens.sources.tables import landed_holdings
+from fundlens.plans.common_sql import COMMON_CTES
 
 POSITION_INPUT = ("fund", "date", "ticker", "quantity", "market_value")
 
@@ -308,3 +309,110 @@ def fund_turnover(pos: DataFrame) -> DataFrame:
 
 def fund_turnover_query(spark: SparkSession, base: str) -> DataFrame:
     return fund_turnover(current_positions(spark, base))
+
+
+# Reference SQL (DuckDB) of the registered queries, for tests.
+
+FUND_SNAPSHOT_CALENDAR_SQL = COMMON_CTES + """
+SELECT fund, date, count(*) AS rows, count(DISTINCT ticker) AS tickers,
+       CAST(sum(market_value) AS DECIMAL(38,6)) AS market_value,
+       count(DISTINCT file_name) AS files, max(landed_at) AS last_landed
+FROM clean WHERE date IS NOT NULL GROUP BY fund, date
+"""
+
+TOP_POSITIONS_SQL = COMMON_CTES + """
+SELECT fund, date, CAST(rn AS INTEGER) AS rank, ticker, market_value, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY fund, date ORDER BY market_value DESC NULLS LAST, ticker) AS rn
+  FROM positions) WHERE rn <= 10
+"""
+
+POSITION_HISTORY_SQL = COMMON_CTES + """
+SELECT fund, ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS snapshots,
+       max(quantity) AS max_quantity, arg_max_null(quantity, date) AS last_quantity
+FROM positions GROUP BY fund, ticker
+"""
+
+DAILY_QUANTITY_DELTA_SQL = COMMON_CTES + """
+SELECT fund, ticker, date, quantity, delta FROM deltas
+"""
+
+HOLDER_COUNT_SQL = COMMON_CTES + """
+SELECT ticker, date, count(DISTINCT fund) AS holders, CAST(sum(quantity) AS DECIMAL(38,6)) AS quantity
+FROM positions GROUP BY ticker, date
+"""
+
+CROSS_FUND_NET_FLOW_SQL = COMMON_CTES + """
+SELECT ticker, date, CAST(sum(delta) AS DECIMAL(38,6)) AS net_delta, count(*) AS funds,
+       count(*) FILTER (WHERE delta > 0) AS buyers, count(*) FILTER (WHERE delta < 0) AS sellers
+FROM deltas WHERE delta IS NOT NULL GROUP BY ticker, date
+"""
+
+SECTOR_WEIGHTS_SQL = COMMON_CTES + """
+, s AS (
+  SELECT fund, date,
+         CASE WHEN trim(sector) IS NULL OR trim(sector) IN ('', '-') THEN 'Unknown' ELSE trim(sector) END AS sector,
+         CAST(sum(market_value) AS DECIMAL(38,6)) AS market_value
+  FROM clean WHERE fund IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT fund, date, sector, market_value,
+       CAST(market_value AS DOUBLE) / nullif(CAST(sum(market_value) OVER (PARTITION BY fund, date) AS DOUBLE), 0) AS share
+FROM s
+"""
+
+FUND_CONCENTRATION_SQL = COMMON_CTES + """
+, p AS (
+  SELECT fund, date, CAST(market_value AS DOUBLE) AS mv,
+         row_number() OVER (PARTITION BY fund, date ORDER BY market_value DESC, ticker) AS rn
+  FROM positions WHERE market_value > 0
+)
+SELECT fund, date, count(*) AS positions,
+       sum(mv) FILTER (WHERE rn <= 10) / sum(mv) AS top10,
+       sum(mv * mv) / (sum(mv) * sum(mv)) AS hhi
+FROM p GROUP BY fund, date
+"""
+
+NON_EQUITY_EXPOSURE_SQL = COMMON_CTES + """
+SELECT fund, date,
+       CAST(coalesce(sum(market_value) FILTER (WHERE upper(trim(asset_class)) <> 'EQUITY'), 0) AS DECIMAL(38,6)) AS other,
+       CAST(sum(market_value) AS DECIMAL(38,6)) AS total,
+       CAST(coalesce(sum(market_value) FILTER (WHERE upper(trim(asset_class)) <> 'EQUITY'), 0) AS DOUBLE)
+         / nullif(CAST(sum(market_value) AS DOUBLE), 0) AS share,
+       count(*) FILTER (WHERE upper(trim(asset_class)) <> 'EQUITY') AS lines
+FROM clean WHERE fund IS NOT NULL AND date IS NOT NULL GROUP BY fund, date
+"""
+
+WEIGHT_VALIDATION_SQL = COMMON_CTES + """
+SELECT fund, date, CAST(sum(weight) AS DECIMAL(38,6)) AS weight_sum,
+       count(*) FILTER (WHERE weight_text IS NOT NULL AND weight IS NULL) AS unreadable,
+       sum(weight) BETWEEN 99 AND 101 AS ok
+FROM clean WHERE date IS NOT NULL GROUP BY fund, date
+"""
+
+FUND_TURNOVER_SQL = COMMON_CTES + """
+, cal AS (
+  SELECT fund, date, lag(date) OVER (PARTITION BY fund ORDER BY date) AS prev_date
+  FROM (SELECT DISTINCT fund, date FROM positions)
+), pairs AS (
+  SELECT c.fund, c.date, c.prev_date, coalesce(n.ticker, b.ticker) AS ticker,
+         n.quantity AS qn, n.market_value AS mn, b.quantity AS qb, b.market_value AS mb,
+         n.ticker IS NOT NULL AS has_n, b.ticker IS NOT NULL AS has_b
+  FROM cal c
+  JOIN (SELECT fund, date, ticker FROM positions) k ON k.fund = c.fund AND (k.date = c.date OR k.date = c.prev_date)
+  LEFT JOIN positions n ON n.fund = c.fund AND n.date = c.date AND n.ticker = k.ticker
+  LEFT JOIN positions b ON b.fund = c.fund AND b.date = c.prev_date AND b.ticker = k.ticker
+  WHERE c.prev_date IS NOT NULL
+), valued AS (
+  SELECT DISTINCT fund, date, prev_date, ticker,
+         coalesce(CAST(qn AS DOUBLE), 0) - coalesce(CAST(qb AS DOUBLE), 0) AS change,
+         CASE WHEN has_n AND qn <> 0 THEN CAST(mn AS DOUBLE) / CAST(qn AS DOUBLE)
+              WHEN has_b AND qb <> 0 THEN CAST(mb AS DOUBLE) / CAST(qb AS DOUBLE) END AS price
+  FROM pairs
+)
+SELECT c.fund, c.date, c.prev_date,
+       coalesce(sum(CASE WHEN change > 0 THEN change * price ELSE 0 END), 0) AS bought,
+       coalesce(sum(CASE WHEN change < 0 THEN -change * price ELSE 0 END), 0) AS sold
+FROM cal c LEFT JOIN (SELECT * FROM valued WHERE price IS NOT NULL) v
+  ON v.fund = c.fund AND v.date = c.date
+WHERE c.prev_date IS NOT NULL
+GROUP BY c.fund, c.date, c.prev_date
+"""

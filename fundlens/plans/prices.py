@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlens.functions import clean_symbol, local_date
 from fundlens.operators.prices import adjusted, bar_violations, latest_bars
 from fundlens.sources.tables import fetch_log, price_bars
+from fundlens.plans.common_sql import COMMON_CTES
 
 BACKFILL_START = dt.date(2025, 8, 1)
 BACKFILL_END = dt.date(2025, 8, 31)  # excluded
@@ -150,3 +151,82 @@ def missing_ticker_report(log: DataFrame, bars: DataFrame, start=BACKFILL_START,
 
 def missing_ticker_report_query(spark: SparkSession, base: str) -> DataFrame:
     return missing_ticker_report(fetch_log(spark, base), latest_bars(price_bars(spark, base)))
+
+
+# Reference SQL (DuckDB) of the registered queries, for tests.
+PRICE_BARS_LATEST_SQL = COMMON_CTES + """
+SELECT ticker, date, open, high, low, close, adj_close, volume, source, fetched_at, versions FROM bars
+"""
+
+ADJUST_PRICES_SQL = COMMON_CTES + """
+SELECT ticker, date, open * (adj_close / nullif(close, 0)) AS open, high * (adj_close / nullif(close, 0)) AS high,
+       low * (adj_close / nullif(close, 0)) AS low,
+       CASE WHEN adj_close / nullif(close, 0) IS NOT NULL THEN adj_close END AS close, volume
+FROM bars
+"""
+
+BAR_TRADE_DATE_SQL = """
+SELECT DISTINCT bar_time, exchange_tz, CAST(timezone(exchange_tz, bar_time) AS DATE) AS date FROM price_bars
+"""
+
+NORMALIZE_TICKERS_SQL = """
+SELECT raw, upper(trim(raw)) AS ticker FROM (
+  SELECT ticker AS raw FROM price_bars UNION SELECT ticker FROM fetch_log)
+WHERE raw IS NOT NULL AND trim(raw) <> ''
+"""
+
+DAILY_RETURNS_SQL = COMMON_CTES + """
+SELECT ticker, date, close, lag(close) OVER w AS prev_close, close / nullif(lag(close) OVER w, 0) - 1 AS ret
+FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+MOVING_AVERAGE_CLOSE_SQL = COMMON_CTES + """
+SELECT ticker, date, close, avg(close) OVER w AS ma20, CAST(count(close) OVER w AS INTEGER) AS bars
+FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_GAPS_SQL = COMMON_CTES + """
+, days AS (SELECT DISTINCT date FROM bars),
+  span AS (SELECT ticker, min(date) AS d0, max(date) AS d1 FROM bars GROUP BY ticker)
+SELECT s.ticker, d.date FROM span s JOIN days d ON d.date > s.d0 AND d.date < s.d1
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = s.ticker AND b.date = d.date)
+"""
+
+LATE_BAR_REPORT_SQL = """
+SELECT ticker, CAST(timezone(exchange_tz, bar_time) AS DATE) AS date, fetched_at,
+       (epoch_us(fetched_at) - epoch_us(bar_time)) / 3.6e9 AS hours_late
+FROM price_bars WHERE source = 'daily' AND (epoch_us(fetched_at) - epoch_us(bar_time)) / 3.6e9 > 48
+"""
+
+PRICE_BAR_VALIDATION_SQL = """
+SELECT ticker, CAST(timezone(exchange_tz, bar_time) AS DATE) AS date, fetched_at, rule FROM (
+  SELECT *, 'null_close' AS rule FROM price_bars WHERE close IS NULL
+  UNION ALL SELECT *, 'high_below_low' FROM price_bars WHERE high < low
+  UNION ALL SELECT *, 'close_outside_range' FROM price_bars WHERE close > high OR close < low
+  UNION ALL SELECT *, 'negative_volume' FROM price_bars WHERE volume < 0
+  UNION ALL SELECT *, 'blank_ticker' FROM price_bars WHERE ticker IS NULL OR trim(ticker) = '')
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = """
+SELECT coalesce(nullif(upper(trim(ticker)), ''), '') AS symbol, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'empty') AS empty,
+       count(*) FILTER (WHERE status = 'error') AS error,
+       arg_max_null(message, (attempted_at, attempt_id)) FILTER (WHERE status = 'error') AS last_error,
+       CAST(sum(rows_returned) AS BIGINT) AS rows_returned
+FROM fetch_log GROUP BY 1
+"""
+
+MISSING_TICKER_REPORT_SQL = COMMON_CTES + """
+, att AS (
+  SELECT upper(trim(ticker)) AS ticker, status, message, attempted_at, attempt_id FROM fetch_log
+  WHERE requested_start = DATE '2025-08-01' AND trim(ticker) <> ''
+), last AS (
+  SELECT ticker, arg_max_null(status, (attempted_at, attempt_id)) AS status,
+         arg_max_null(message, (attempted_at, attempt_id)) AS message FROM att GROUP BY ticker
+), loaded AS (
+  SELECT DISTINCT ticker FROM bars WHERE source = 'history' AND date >= DATE '2025-08-01' AND date < DATE '2025-08-31'
+)
+SELECT l.ticker, CASE WHEN l.status = 'error' THEN 'error' ELSE 'no_data' END AS status,
+       CASE WHEN l.status = 'error' THEN l.message END AS message
+FROM last l WHERE l.status = 'error' OR l.ticker NOT IN (SELECT ticker FROM loaded)
+"""

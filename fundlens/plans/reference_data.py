@@ -9,6 +9,7 @@ from fundlens.functions import clean_symbol
 from fundlens.operators.graph import resolve_chains
 from fundlens.operators.holdings import current_versions
 from fundlens.sources.tables import instruments, landed_holdings, ticker_aliases
+from fundlens.plans.common_sql import COMMON_CTES
 
 
 def alias_links(aliases: DataFrame) -> DataFrame:
@@ -63,3 +64,21 @@ def security_master_match_query(spark: SparkSession, base: str) -> DataFrame:
     held = (current_versions(landed, rows).where(F.col("ticker").isNotNull())
             .select("ticker", "cusip", "isin", "sedol").distinct())
     return master_match(held, instruments(spark, base))
+
+
+# Reference SQL (DuckDB) of the registered queries, for tests.
+SECURITY_MASTER_MATCH_SQL = COMMON_CTES + """
+, held AS (SELECT DISTINCT ticker, cusip, isin, sedol FROM cur WHERE ticker IS NOT NULL)
+SELECT h.ticker, h.cusip, h.isin, h.sedol,
+       coalesce(
+         (SELECT min(instrument_id) FROM instruments i WHERE i.cusip = h.cusip AND h.cusip <> '-'),
+         (SELECT min(instrument_id) FROM instruments i WHERE i.isin = h.isin AND h.isin <> '-'),
+         (SELECT min(instrument_id) FROM instruments i WHERE i.sedol = h.sedol AND h.sedol <> '-'),
+         (SELECT min(instrument_id) FROM instruments i WHERE i.ticker = upper(trim(h.ticker)))) AS instrument_id,
+       CASE WHEN (SELECT min(instrument_id) FROM instruments i WHERE i.cusip = h.cusip AND h.cusip <> '-') IS NOT NULL THEN 'cusip'
+            WHEN (SELECT min(instrument_id) FROM instruments i WHERE i.isin = h.isin AND h.isin <> '-') IS NOT NULL THEN 'isin'
+            WHEN (SELECT min(instrument_id) FROM instruments i WHERE i.sedol = h.sedol AND h.sedol <> '-') IS NOT NULL THEN 'sedol'
+            WHEN (SELECT min(instrument_id) FROM instruments i WHERE i.ticker = upper(trim(h.ticker))) IS NOT NULL THEN 'ticker'
+       END AS matched_on
+FROM held h
+"""
