@@ -111,7 +111,3 @@ def bar_violations(bars: DataFrame) -> DataFrame:
         )
     )
 
-
-def sound_bars(bars: DataFrame) -> DataFrame:
-    """Landed bars that break no rule."""
-    return bars.where(F.size(broken_rules(bars)) == 0)

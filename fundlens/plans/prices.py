@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import clean_symbol, local_date
-from fundlens.operators.prices import adjusted, bar_violations, latest_bars
+from fundlens.operators.prices import adjusted, latest_bars
+from fundlens.schemas import BAR_QUARANTINE_SCHEMA
+from fundlens.session import run_folder
+from fundlens.sinks.quarantine import quarantine_bars
 from fundlens.sources.tables import fetch_log, price_bars
 from fundlens.plans.common_sql import COMMON_CTES
 
@@ -103,8 +106,12 @@ def late_bar_report_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_bar_validation_query(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed bar and rule it breaks."""
-    return bar_violations(price_bars(spark, base))
+    """Every landed bar and rule it breaks, written to the bar quarantine
+    table; returns that table."""
+    path = run_folder(spark, "bar-quarantine")
+    if quarantine_bars(price_bars(spark, base), path) == 0:
+        return spark.createDataFrame([], BAR_QUARANTINE_SCHEMA)
+    return spark.read.schema(BAR_QUARANTINE_SCHEMA).parquet(path)
 
 
 def fetch_failure_summary(log: DataFrame) -> DataFrame:

@@ -44,3 +44,12 @@ PRICES_SCHEMA = struct(
 )
 
 FILE_VERSIONS_SCHEMA = struct(("file_name", StringType()), ("landed_at", TimestampType()))
+
+QUARANTINE_SCHEMA = struct(
+    ("file_name", StringType()), ("landed_at", TimestampType()), ("line_no", IntegerType()),
+    ("reason", StringType()), ("date_text", StringType()), ("ticker", StringType()),
+)
+
+BAR_QUARANTINE_SCHEMA = struct(
+    ("ticker", StringType()), ("date", DateType()), ("fetched_at", TimestampType()), ("rule", StringType()),
+)
