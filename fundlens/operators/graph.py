@@ -10,9 +10,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.session import checkpoint_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result and cut its lineage (reliable checkpoint)."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

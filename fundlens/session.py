@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,24 +35,41 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the directory set on the context).
     Jobs that write tables, stream state or cut lineage place their output
-    below it, so every executor sees the same files.
+    below it, so every executor sees the same files. A session with a local
+    master runs on one machine, so when nothing is set there a fresh local
+    folder is used; on a cluster an unset folder is an error.
     """
-    found = None
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:  # Spark Connect sessions have no SparkContext
-        found = None
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    found = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and _is_local(spark):
+        found = tempfile.mkdtemp(prefix="fundlens-ckpt-")
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
+    if not _context_checkpoint_dir(spark):
+        try:
+            spark.sparkContext.setCheckpointDir(found)
+        except Exception:
+            pass
     return found.rstrip("/")
 
 
@@ -69,7 +87,6 @@ def ship_package(spark: SparkSession) -> str:
     which distributes it to every executor. Shipped once per session.
     """
     import os
-    import tempfile
     import zipfile
 
     flag = "fundlens.shipped"

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.session import ship_package
+
 FETCH_SCHEMA = ("ticker string, date date, open double, high double, low double, close double, "
                 "adj_close double, volume bigint, status string, message string")
 BAR_FIELDS = ("date", "open", "high", "low", "close", "adj_close", "volume")
@@ -69,6 +71,7 @@ def fetch_bars(symbols: DataFrame, fetch: Fetch, start: dt.date, end: dt.date,
     """Bars of every distinct symbol in ``symbols`` (column ticker) over
     [start, end), plus a status row for each symbol that failed or returned
     nothing."""
+    ship_package(symbols.sparkSession)
     distinct = symbols.select("ticker").where(F.col("ticker").isNotNull()).distinct()
     return distinct.repartition(parallelism).mapInPandas(_fetch_partition(fetch, start, end), FETCH_SCHEMA)
 
