@@ -17,5 +17,5 @@ _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_money(text: Column | str) -> Column:
     """'$7,882,172.16' -> 7882172.16, '-$5.50' -> -5.5; unreadable text -> NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(c, r"[$,]", "")
+    stripped = F.translate(c, "$,", "")
     return F.when(stripped.rlike(_NUMBER), stripped.try_cast(MONEY_DECIMAL))
