@@ -86,22 +86,27 @@ def _sum_or_null(c: str):
     return F.sum(c).cast(SUM_DECIMAL)
 
 
-def positions(holdings: DataFrame, extra=()) -> DataFrame:
+def positions(holdings: DataFrame, extra=(), by_position: bool = False) -> DataFrame:
     """One row per (fund, ticker as stored, date): lots summed, NULLs skipped.
 
     Rows without fund, ticker or date are not positions. The aggregation is
     partial on the map side, so a large fund only sends one row per position
     and map task through the shuffle.
+
+    With ``by_position`` the rows are hash partitioned on (fund, ticker)
+    instead, which satisfies both this aggregation and a following window over
+    each position's dates (see position_window), so the two share one shuffle.
+    A position holds about one lot per date, so little map-side combining is
+    lost.
     """
     aggs = [_sum_or_null("quantity").alias("quantity"),
             _sum_or_null("market_value").alias("market_value")]
     aggs += list(extra)
-    return (
-        holdings.where(F.col("fund").isNotNull() & F.col("ticker").isNotNull()
-                       & F.col("date").isNotNull())
-        .groupBy("fund", "ticker", "date")
-        .agg(*aggs)
-    )
+    rows = holdings.where(F.col("fund").isNotNull() & F.col("ticker").isNotNull()
+                          & F.col("date").isNotNull())
+    if by_position:
+        rows = rows.repartition("fund", "ticker")
+    return rows.groupBy("fund", "ticker", "date").agg(*aggs)
 
 
 def position_window() -> Window:

@@ -28,6 +28,13 @@ def current_positions(spark: SparkSession, base: str) -> DataFrame:
     return positions(current_holdings(landed_holdings(spark, base), POSITION_INPUT))
 
 
+def current_position_series(spark: SparkSession, base: str) -> DataFrame:
+    """current_positions partitioned by (fund, ticker), for questions that
+    look along each position's dates."""
+    return positions(current_holdings(landed_holdings(spark, base), POSITION_INPUT),
+                     by_position=True)
+
+
 def _double(c):
     return F.col(c).cast("double") if isinstance(c, str) else c.cast("double")
 
@@ -90,7 +97,7 @@ def position_history_query(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_quantity_delta_query(spark: SparkSession, base: str) -> DataFrame:
     """Change in each position's quantity since its previous snapshot."""
-    return with_quantity_delta(current_positions(spark, base)).select(
+    return with_quantity_delta(current_position_series(spark, base)).select(
         "fund", "ticker", "date", "quantity", "delta")
 
 
@@ -136,7 +143,7 @@ def cross_fund_net_flow(pos: DataFrame) -> DataFrame:
 
 
 def cross_fund_net_flow_query(spark: SparkSession, base: str) -> DataFrame:
-    return cross_fund_net_flow(current_positions(spark, base))
+    return cross_fund_net_flow(current_position_series(spark, base))
 
 
 # ------------------------------------------------------- composition
