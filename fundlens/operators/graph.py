@@ -55,27 +55,43 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """Add ``low`` to each (u, v) pair: the smallest of u and all its v."""
+    low = pairs.groupBy("u").agg(F.min("v").alias("low"))
+    return (pairs.join(low, "u")
+            .select("u", "v", F.least("u", "low").alias("low")))
+
+
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected group.
 
-    ``nodes`` has column node; ``edges`` has (a, b), undirected. Labels spread
-    along edges by a min-aggregation per round until no label changes (at most
-    the group's diameter plus one rounds).
+    ``nodes`` has column node; ``edges`` has (a, b), undirected. Returns
+    (node, label). Edges with a NULL end link nothing.
+
+    Each round rewires the edges twice: every node's larger neighbours, then
+    its smaller ones, are tied to the smallest node it knows. The longest path
+    shrinks by a constant factor, so rounds grow with its logarithm. The loop
+    ends when a round leaves the edges as they were: by then each node is tied
+    to its group's smallest node alone. Minima combine before the shuffle, so
+    a node with many neighbours sends one row per task for them.
     """
-    both = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
-    both = _cut(both.distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("node", "u"), "u")
-                  .select(F.col("v").alias("node"), F.col("label").alias("offer")))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        new = _cut(new)
-        changed = new.where(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    links = _cut(edges.where(F.col("a") != F.col("b"))
+                 .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                 .distinct())
+    seen = None
+    while True:
+        mark = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if mark == seen:
             break
-    return labels
+        seen = mark
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        upper = (_lowest(both).where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        lower = _lowest(upper)
+        lower = (lower.select(F.col("v").alias("u"), F.col("low").alias("v"))
+                 .unionByName(lower.select("u", F.col("low").alias("v")))
+                 .where(F.col("u") != F.col("v")))
+        links = _cut(lower.distinct())
+    labels = links.select(F.col("u").alias("node"), F.col("v").alias("_root"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("_root", "node").alias("label")))
