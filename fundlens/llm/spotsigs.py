@@ -22,6 +22,7 @@ auf das dem den der des die ein eine er es für im ist mit nicht sich sie und vo
 au aux ce dans de des du elle en est et il la le les ne pas pour que qui sur un une
 al con del el ella las lo los más no para por se su una y
 """.split()
+NO_ID = -(1 << 63)
 RANGE_ROWS = 50_000
 MOST_RANGES = 1_000
 
@@ -110,8 +111,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     NULL counts as an empty text, and a NULL doc_id as the smallest. If rows
     repeat a doc_id, the one that sorts first stands for the next document.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    texts = docs.select(key.alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below need texts by key and read one and the same shuffle of them.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     third = F.floor(F.char_length("text") / 3).cast("int")
     order = following_documents(cut(texts.groupBy("key").agg(F.max(third).alias("cut"))))
     asked = order.select(F.col("key").alias("for_key"), F.col("next_key").alias("key"), "cut")
@@ -122,7 +124,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     length = F.char_length("text")
     edited = F.concat(F.col("text").substr(F.lit(1), length - third), F.col("ahead.head").substr(F.lit(1), third))
     return (texts.join(ahead, "key")
-            .select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"),
+            .select(F.nullif(F.col("key"), F.lit(NO_ID)).alias("doc_id"), length.cast("long").alias("n_chars"), edited.alias("edited"),
                     signatures(F.col("text")).alias("found"), F.col("ahead.found").alias("found_next"))
             .withColumn("found_edited", signatures(F.col("edited")))
             .select("doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"),
