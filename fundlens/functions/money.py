@@ -11,7 +11,7 @@ MONEY_DECIMAL = "decimal(24,6)"
 # After '$' and ',' are removed: optional sign, digits, optional fraction,
 # optional exponent. Anything else (white space, '-', '(5)', '12%', 'NaN',
 # '1d', '') is unreadable.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_money(text: Column | str) -> Column:

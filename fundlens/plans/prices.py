@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import clean_symbol, local_date
-from fundlens.operators.prices import adjusted, latest_bars
+from fundlens.operators.prices import adjusted, latest_bars, to_prices_table
 from fundlens.schemas import BAR_QUARANTINE_SCHEMA
 from fundlens.session import run_folder
-from fundlens.sinks.quarantine import quarantine_bars
+from fundlens.sinks.prices import append_prices
+from fundlens.sinks.quarantine import quarantine_bars, sound_bars
 from fundlens.sources.tables import fetch_log, price_bars
 from fundlens.plans.common_sql import COMMON_CTES
 
@@ -77,16 +78,16 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     """Trading days (days on which any ticker has a bar) strictly between a
     ticker's first and last bar on which it has none.
 
-    Each bar knows the next bar date of its ticker; the trading days strictly
-    between the two are found with a range join against the calendar of
-    trading days, which holds one row per day and is small by construction.
+    Each bar knows the next bar date of its ticker; of the dates strictly between
+    the two, those in the calendar of trading days are gaps. The calendar holds
+    one row per day and is small by construction.
     """
     days = bars.select("date").distinct()
     nxt = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
-    spans = (bars.select("ticker", F.col("date").alias("d0"), nxt.alias("d1"))
-             .where(F.datediff("d1", "d0") > 1))
-    return (spans.join(F.broadcast(days), (days.date > spans.d0) & (days.date < spans.d1))
-            .select("ticker", "date"))
+    between = (bars.select("ticker", F.col("date").alias("d0"), nxt.alias("d1"))
+               .where(F.datediff("d1", "d0") > 1)
+               .select("ticker", F.explode(F.sequence(F.date_add("d0", 1), F.date_sub("d1", 1))).alias("date")))
+    return between.join(F.broadcast(days), "date", "left_semi").select("ticker", "date")
 
 
 def price_gaps_query(spark: SparkSession, base: str) -> DataFrame:
@@ -106,10 +107,12 @@ def late_bar_report_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_bar_validation_query(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed bar and rule it breaks, written to the bar quarantine
-    table; returns that table."""
-    path = run_folder(spark, "bar-quarantine")
-    if quarantine_bars(price_bars(spark, base), path) == 0:
+    """Load the bars that keep all rules into a prices table and every other bar,
+    with the rules it breaks, into a quarantine table; returns the latter."""
+    folder, bars = run_folder(spark, "bar-validation"), price_bars(spark, base)
+    append_prices(to_prices_table(adjusted(latest_bars(sound_bars(bars)))), f"{folder}/prices")
+    path = f"{folder}/quarantine"
+    if quarantine_bars(bars, path) == 0:
         return spark.createDataFrame([], BAR_QUARANTINE_SCHEMA)
     return spark.read.schema(BAR_QUARANTINE_SCHEMA).parquet(path)
 

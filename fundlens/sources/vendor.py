@@ -24,38 +24,49 @@ FETCH_SCHEMA = ("ticker string, date date, open double, high double, low double,
                 "adj_close double, volume bigint, status string, message string")
 BAR_FIELDS = ("date", "open", "high", "low", "close", "adj_close", "volume")
 
-# fetch(symbol, start, end) -> pandas DataFrame with some of BAR_FIELDS
-# (end excluded); missing columns are filled with NULL.
+# fetch(symbol, start, end) -> pandas DataFrame of daily bars (end excluded).
 Fetch = Callable[[str, dt.date, dt.date], pd.DataFrame]
 
 
+def _plain(bars: pd.DataFrame) -> pd.DataFrame:
+    """A reply with the columns BAR_FIELDS.
+
+    Services name columns in their own way: capitals, blanks, two-level labels of
+    field and symbol, the date as index. Of columns for the same field the first
+    counts, and missing ones are NULL. A reply without dates is an error.
+    """
+    def field(label) -> str:
+        names = [str(part).strip().lower().replace(" ", "_") for part in (label if isinstance(label, tuple) else (label,))]
+        return next((n for n in names if n in BAR_FIELDS), names[0])
+
+    names = pd.Index([field(c) for c in bars.columns])
+    plain = bars.set_axis(names, axis=1).loc[:, ~names.duplicated()]
+    if "date" not in plain:
+        if not isinstance(bars.index, pd.DatetimeIndex) and field(bars.index.name) != "date":
+            raise ValueError("reply has no dates")
+        plain = plain.assign(date=bars.index)
+    return plain.reindex(columns=list(BAR_FIELDS)).reset_index(drop=True)
+
+
 def _fetch_partition(fetch: Fetch, start: dt.date, end: dt.date):
+    def reply(symbol: str) -> pd.DataFrame:
+        try:
+            bars = fetch(symbol, start, end)
+            if bars is None or len(bars) == 0:
+                return _typed(pd.DataFrame([{"ticker": symbol, "status": "no_data"}]))
+            return _typed(_plain(bars).assign(ticker=symbol, status="ok"))
+        except Exception as exc:  # this symbol failed; the others go on
+            return _typed(pd.DataFrame([{"ticker": symbol, "status": "error", "message": str(exc)}]))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for symbol in pdf["ticker"]:
-                try:
-                    bars = fetch(symbol, start, end)
-                except Exception as exc:  # the service failed for this symbol only
-                    out.append(pd.DataFrame([{"ticker": symbol, "status": "error", "message": str(exc)}]))
-                    continue
-                if bars is None or len(bars) == 0:
-                    out.append(pd.DataFrame([{"ticker": symbol, "status": "no_data", "message": None}]))
-                    continue
-                frame = pd.DataFrame({c: bars[c] if c in bars.columns else None for c in BAR_FIELDS})
-                frame.insert(0, "ticker", symbol)
-                frame["status"] = "ok"
-                frame["message"] = None
-                out.append(frame)
-            if out:
-                frame = pd.concat(out, ignore_index=True).reindex(
-                    columns=["ticker", *BAR_FIELDS, "status", "message"])
-                yield _typed(frame)
+            yield from map(reply, pdf["ticker"])
     return run
 
 
 def _typed(frame: pd.DataFrame) -> pd.DataFrame:
-    """Column types that match FETCH_SCHEMA even when a column is all missing."""
+    """The columns of FETCH_SCHEMA with its types, even if all values are missing."""
+    frame = frame.reindex(columns=["ticker", *BAR_FIELDS, "status", "message"])
     dates = pd.to_datetime(frame["date"], errors="coerce")
     frame["date"] = pd.Series([d.date() if pd.notna(d) else None for d in dates], dtype="object")
     for c in ("open", "high", "low", "close", "adj_close"):

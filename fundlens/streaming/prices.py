@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from fundlens.functions import clean_symbol, local_date
-from fundlens.operators.trades import ohlcv_aggs
+from fundlens.functions import clean_symbol, local_date, utc_date
+from fundlens.operators.trades import daily_bars, unique_prints
 from fundlens.schemas import struct
 from fundlens.sinks.tables import overwrite_partitions, staged, table_exists
 
@@ -78,49 +78,41 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame:
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "prints")
 
 
-def stream_daily_bars(prints: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Streaming OHLCV bars per ticker and UTC day. Prints are de-duplicated
-    by trade_id and aggregated in one-day event-time windows; a print may
-    arrive up to ``lateness`` after later prints and still update its bar,
-    after which the day's state is dropped."""
-    unique = prints.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["trade_id"])
-    return (unique.groupBy("ticker", F.window("ts", "1 day").alias("_w"))
-            .agg(*ohlcv_aggs())
-            .select("ticker", F.to_date(F.col("_w.start")).alias("date"),
-                    "open", "high", "low", "close", "volume", "prints"))
-
-
-def upsert_daily_bars_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Replace the bars updated in this micro-batch (update mode emits the
-    whole new state of each changed bar); other bars of the same days stay."""
-    if table_exists(spark, table):
-        days = batch.select("date").distinct()
-        old = (spark.read.schema(_bars_schema()).parquet(table).join(days, "date", "left_semi")
-               .join(batch.select("ticker", "date"), ["ticker", "date"], "left_anti")
-               .select(*BAR_COLUMNS))
-        batch = old.unionByName(batch.select(*BAR_COLUMNS))
-    overwrite_partitions(staged(batch.select(*BAR_COLUMNS), spark, "daily-bars"), table, ("date",))
-
-
 def _bars_schema() -> StructType:
     return struct(("ticker", StringType()), ("open", DoubleType()), ("high", DoubleType()),
                   ("low", DoubleType()), ("close", DoubleType()), ("volume", LongType()),
                   ("prints", LongType()), ("date", DateType()))
 
 
+def daily_bars_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
+    """Add a micro-batch of prints and rebuild the bars of the days it touches.
+
+    Prints are kept by batch and UTC day in ``table/prints``, so one that arrives
+    any time later still counts, and a print that lands twice counts once. A
+    replayed batch replaces its own prints and gives the same bars.
+    """
+    prints = f"{table}/prints"
+    (batch.withColumn("date", utc_date("ts")).write.mode("overwrite")
+     .partitionBy("date").parquet(f"{prints}/batch_id={batch_id}"))
+    schema = StructType(TRADE_LANDING_SCHEMA.fields
+                        + [StructField("batch_id", LongType()), StructField("date", DateType())])
+    kept = spark.read.schema(schema).option("basePath", prints).parquet(prints).where(F.col("batch_id") <= batch_id)
+    days = kept.where(F.col("batch_id") == batch_id).select("date").distinct()
+    touched = kept.join(days, "date", "left_semi").select(*TRADE_LANDING_SCHEMA.fieldNames())
+    overwrite_partitions(daily_bars(unique_prints(touched)).select(*BAR_COLUMNS), f"{table}/bars", ("date",))
+
+
 def start_daily_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                     available_now: bool = True, files_per_batch: int | None = None,
-                     lateness: str = "3 days") -> StreamingQuery:
+                     available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Build daily bars continuously from landed trade prints."""
     reader = spark.readStream.schema(TRADE_LANDING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    bars = stream_daily_bars(reader.parquet(landing), lateness)
-    writer = (bars.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: upsert_daily_bars_batch(df.sparkSession, df, table)))
+    writer = (reader.parquet(landing).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: daily_bars_batch(df.sparkSession, df, bid, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_daily_bars(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(_bars_schema()).parquet(table).select(*BAR_COLUMNS)
+    return spark.read.schema(_bars_schema()).parquet(f"{table}/bars").select(*BAR_COLUMNS)

@@ -28,3 +28,23 @@ def test_each_symbol_once_and_failures_reported(spark):
         ("AAA", "2025-08-01", 1.5, None), ("AAA", "2025-08-02", 2.5, None)]
     report = {r.ticker: (r.status, r.message) for r in fetch_report(got).collect()}
     assert report == {"NONE": ("no_data", None), "BAD": ("error", "timed out after 30 s")}
+
+
+def labelled_service(symbol, start, end):
+    # Made-up replies for the test: two-level and capitalised labels, dates as
+    # index, a field given twice, and a reply without dates.
+    days = pd.DatetimeIndex([pd.Timestamp(start)], name="Date")
+    if symbol == "TWO":
+        return pd.DataFrame([[1.0, 2.0, 7]], days, pd.MultiIndex.from_tuples(
+            [("Adj Close", "TWO"), ("Close", "TWO"), ("Volume", "TWO")]))
+    if symbol == "TWICE":
+        return pd.DataFrame([[start, 3.0, 4.0]], columns=["Date", " Close", "close"])
+    return pd.DataFrame({"Close": [1.0]})
+
+
+def test_labels_of_any_form(spark):
+    symbols = spark.createDataFrame([("TWO",), ("TWICE",), ("UNDATED",)], "ticker string")
+    got = fetch_bars(symbols, labelled_service, dt.date(2025, 8, 1), dt.date(2025, 8, 31), parallelism=1)
+    assert {r.ticker: (str(r.date), r.adj_close, r.close, r.volume, r.status) for r in got.collect()} == {
+        "TWO": ("2025-08-01", 1.0, 2.0, 7, "ok"), "TWICE": ("2025-08-01", None, 3.0, None, "ok"),
+        "UNDATED": ("None", None, None, None, "error")}
