@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundlens.session import checkpoint_dir
 
-WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import WORD, broadcast_if_small, cut
+from fundlens.llm.common import BLANKS, broadcast_if_small, cut
 from fundlens.session import read_table
 
 BLOCK = 64
@@ -30,7 +30,8 @@ UNIT = "struct<mass:double,p:double,doc_id:bigint,size:bigint,settled:boolean>"
 
 def word_count(text: str) -> Column:
     """Number of words between ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(text, BLANKS), "")
+    return F.when(F.col(text).isNull(), 0).otherwise(F.size(words)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
