@@ -29,7 +29,8 @@ class SpanEncoder:
     then finds the longest mapped prefix at each position and records where it
     came from, and spans are read from that record. Models without a map only
     swap spaces for a marker, so a span ends where the lengths of its pieces add
-    up to, which is many times faster.
+    up to, which is many times faster. Texts with the marker itself take the
+    first way.
     """
 
     def __init__(self, model: bytes):
@@ -50,7 +51,7 @@ class SpanEncoder:
 
     def encode(self, text: str) -> tuple[list[int], np.ndarray]:
         """Token ids, closed by the end id, and the byte offset at which each ends."""
-        if self.plain:
+        if self.plain and SPACE not in text:
             ids = self.processor.encode(text, add_eos=True)
             return ids, np.maximum(np.cumsum(self.widths[ids], dtype=np.int32) - self.prefix, 0)
         return self.recorded(text)
