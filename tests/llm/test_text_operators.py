@@ -182,7 +182,10 @@ def test_tokens_are_the_librarys_and_spans_cover_the_text(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
-    texts = {1: "Hello  world\n\tÜber 😀​ naïve ", 2: None, 3: "", 4: " ▁ x" * 3000, 5: "a\u0000b"}
+    texts = {1: "Hello  world\n\tÜber 😀​ naïve ", 2: None, 3: "", 4: " ▁ x" * 3000, 5: "a\u0000b",
+             6: "Hello  world,\nüber naïve ", 7: " ", 8: "   ", 9: "a  "}
+    rng = random.Random(9)
+    texts |= {i: "".join(rng.choices("  ab\n\tzé,.'the<s></s>😀1", k=rng.randint(1, 200))) for i in range(10, 400)}
     got = {r["doc_id"]: r for r in pieces.encode_documents(documents(spark, list(texts.items())), path).collect()}
     encoder = pieces.SpanEncoder(open(path, "rb").read())
     for i, text in texts.items():
@@ -190,4 +193,4 @@ def test_tokens_are_the_librarys_and_spans_cover_the_text(spark):
         assert (got[i]["ids"], got[i]["decoded"]) == (ids, library.decode(ids)), i
         assert got[i]["ends"] == sorted(got[i]["ends"])
         assert got[i]["ends"][-1] == len((text or "").encode())
-    assert got[1]["ends"] == encoder.recorded(texts[1])[1].tolist() or "😀" in texts[1]
+    assert got[6]["ends"] == encoder.recorded(texts[6])[1].tolist()
