@@ -59,11 +59,8 @@ class SpanEncoder:
     def recorded(self, text: str) -> tuple[list[int], np.ndarray]:
         """The same from the library's own record of source positions."""
         pieces = self.processor.encode(text, return_type="proto").pieces
-        # The record counts characters.
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        width = 1 + (codes > 0x7F).astype(np.int32) + (codes > 0x7FF) + (codes > 0xFFFF)
-        at = np.concatenate([[0], np.cumsum(width)]).astype(np.int32)
-        return [*(p.id for p in pieces), self.processor.eos_id()], at[[*(p.end for p in pieces), -1]]
+        return ([*(p.id for p in pieces), self.processor.eos_id()],
+                np.array([*(p.end for p in pieces), len(text.encode())], np.int32))
 
 
 @lru_cache(maxsize=2)
