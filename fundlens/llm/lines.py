@@ -62,13 +62,15 @@ def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "index": pa.array([index.to_bytes()], pa.binary())})
 
 
-def _probe_shard(lines: pa.Table, shard: pa.Table) -> pa.Table:
-    """Lines to drop among those of one shard. Lines without a shard's index were
-    looked up before and are all to go."""
-    lines = lines.select(["doc_id", "high"])  if shard.num_rows == 0 else lines.filter(pa.array(
-        LineIndex.from_bytes(shard.column("index")[0].as_py()).drops(
-            *_columns(lines), lines.column("doc_id").to_numpy()))).select(["doc_id", "high"])
-    return lines
+def _probe_shard(key: tuple, lines: pa.Table, shard: pa.Table) -> pa.Table:
+    """Lines to drop among those of one shard. Lines under a negative number were
+    looked up before and are all to go. A shard without an index has no repeated
+    lines."""
+    if key[0].as_py() >= 0:
+        lines = lines.slice(0, 0) if shard.num_rows == 0 else lines.filter(pa.array(
+            LineIndex.from_bytes(shard.column("index")[0].as_py()).drops(
+                *_columns(lines), lines.column("doc_id").to_numpy())))
+    return lines.select(["doc_id", "high"])
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:

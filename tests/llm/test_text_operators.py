@@ -135,6 +135,12 @@ def test_repeated_lines_stay_in_the_first_document(spark):
             "\n".join(kept), len(all_lines), len(all_lines) - len(kept)), i
 
 
+def test_texts_without_repeated_lines_stay_whole(spark):
+    texts = {i: f"the first line of text {i}\nthe second line of text {i}" for i in range(300)}
+    got = lines.drop_repeated_lines(documents(spark, list(texts.items()))).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == texts
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark):
     rng = random.Random(5)
     passage = ". ".join(prose(rng, 9) for _ in range(8)) + ". "
