@@ -26,6 +26,7 @@ from fundlens.llm.line_index import LineIndex
 from fundlens.session import read_table, ship_package
 
 SHARD_LINES = 1 << 16
+LEAST_SHARDS = 64
 MOST_FREQUENT = 50_000
 BLANK = b" \t\n\x0b\x0c\r"
 HASHES = "doc_id long, high long, low long"
@@ -79,7 +80,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     ship_package(docs.sparkSession)
     hashes = cut(_hash_rows(docs, min_chars))
     total = hashes.count()
-    shards = max(1, total // SHARD_LINES)
+    shards = max(LEAST_SHARDS, total // SHARD_LINES)
     shard = F.pmod(F.col("high"), F.lit(shards))
     # Distinct documents are told by their smallest and largest id.
     repeated = cut(hashes.groupBy("high", "low")
