@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,17 @@ def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def small_parts(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``max_bytes`` of text at most; a
+    longer text is alone with few others. This bounds what a task holds at once
+    where a result is many times larger than its text."""
+    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(size, dtype=np.int64) // max_bytes
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def broadcast_if_small(df: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
     """Mark ``df`` for broadcast if its measured size is within ``max_bytes``;
     otherwise leave the join to Spark. ``key`` is its only string column."""

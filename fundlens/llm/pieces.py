@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import sha256
+from fundlens.llm.common import sha256, small_parts
 from fundlens.session import read_table, ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -83,15 +84,17 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
-            rows = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
-            starts = np.concatenate([[0], np.cumsum([len(ids) for ids, _ in rows])]).astype(np.int32)
-            def lists(parts: list) -> pa.Array:
-                return pa.ListArray.from_arrays(
-                    starts, np.concatenate([np.asarray(p, np.int32) for p in parts] or [np.zeros(0, np.int32)]))
+        for part in chain.from_iterable(map(small_parts, batches)):
+            all_ids, all_ends, decoded = [], [], []
+            for text in part.column("text").to_pylist():
+                ids, ends = encoder.encode(text or "")
+                decoded.append(encoder.processor.decode(ids))
+                all_ids.append(np.array(ids, np.int32))
+                all_ends.append(ends)
+            starts = np.cumsum([0, *map(len, all_ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists([ids for ids, _ in rows]), lists([ends for _, ends in rows]),
-                 pa.array([encoder.processor.decode(ids) for ids, _ in rows], pa.string())],
+                [part.column("doc_id"), pa.ListArray.from_arrays(starts, np.concatenate(all_ids)),
+                 pa.ListArray.from_arrays(starts, np.concatenate(all_ends)), pa.array(decoded, pa.string())],
                 ["doc_id", "ids", "ends", "decoded"])
 
     ship_package(docs.sparkSession)
