@@ -35,6 +35,11 @@ def latest_versions(landed: DataFrame) -> DataFrame:
     return landed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
 
+def newest_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of each file's newest version, repeated loads included."""
+    return rows.join(latest_versions(landed), ["file_name", "landed_at"], "left_semi")
+
+
 def current_versions(landed: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Rows of each file's latest landed version, one per (file, landed_at, line).
 
@@ -47,8 +52,7 @@ def current_versions(landed: DataFrame, rows: DataFrame | None = None) -> DataFr
     aggregate, and lets filters on any projected column reach the scan.
     No file ever has to fit in one task.
     """
-    rows = landed if rows is None else rows
-    return rows.join(latest_versions(landed), ["file_name", "landed_at"], "left_semi").distinct()
+    return newest_rows(landed, landed if rows is None else rows).distinct()
 
 
 def clean_holdings(landed: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fundlens.functions import utc_date
 
 
-def unique_prints(trades: DataFrame) -> DataFrame:
-    """One row per trade_id. Repeats are exact copies, so the distinct is
-    combined map-side and spread by trade id (never by a hot ticker)."""
-    return trades.dropDuplicates(["trade_id"])
+def unique_prints(trades: DataFrame, columns=("trade_id", "ticker", "ts", "price", "size")) -> DataFrame:
+    """``columns`` (trade_id among them) of each trade, once. Repeats are exact
+    copies, so a hash-based distinct removes them without a sort; it is combined
+    map-side and spread by trade id (never by a hot ticker alone)."""
+    return trades.select(*columns).distinct()
 
 
 def ohlcv_aggs() -> list[Column]:

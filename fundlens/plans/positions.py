@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from fundlens.functions import strip_ws
 from fundlens.operators.holdings import (
     SUM_DECIMAL,
+    clean_holdings,
     current_holdings,
+    newest_rows,
     positions,
     with_quantity_delta,
 )
@@ -127,7 +129,10 @@ def approx_holder_count(holdings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_holder_count_query(spark: SparkSession, base: str) -> DataFrame:
-    return approx_holder_count(current_holdings(landed_holdings(spark, base), ("fund", "ticker")))
+    # Repeated loads add no funds, so they need not be removed first.
+    landed = landed_holdings(spark, base)
+    return approx_holder_count(newest_rows(
+        landed, clean_holdings(landed).select("file_name", "landed_at", "fund", "ticker")))
 
 
 def cross_fund_net_flow(pos: DataFrame) -> DataFrame:
@@ -275,21 +280,21 @@ def fund_turnover(pos: DataFrame) -> DataFrame:
     Each position row is emitted twice, once as the 'now' side of its own date
     and once as the 'before' side of the fund's next snapshot date, and the
     two sides meet in one grouped aggregation instead of a full outer join.
-    The fund calendar (one row per fund and date) is joined by key.
+    The fund calendar (one row per fund and date) is joined by key. Every
+    snapshot holds a position, so every pair of dates comes out of the
+    aggregation even if nothing moved or had a price.
     """
     cal = pos.select("fund", "date").distinct()
     w = Window.partitionBy("fund").orderBy("date")
     cal = cal.select("fund", "date",
                      F.lag("date").over(w).alias("prev_date"),
                      F.lead("date").over(w).alias("next_date"))
-    p = pos.join(cal, ["fund", "date"])
-    now = p.where(F.col("prev_date").isNotNull()).select(
-        "fund", "date", "prev_date", "ticker",
-        F.lit(True).alias("_now"), "quantity", "market_value")
-    before = p.where(F.col("next_date").isNotNull()).select(
-        "fund", F.col("next_date").alias("date"), F.col("date").alias("prev_date"), "ticker",
-        F.lit(False).alias("_now"), "quantity", "market_value")
-    sides = now.unionByName(before)
+    now = F.struct("date", "prev_date", F.lit(True).alias("_now"))
+    before = F.struct(F.col("next_date").alias("date"), F.col("date").alias("prev_date"), F.lit(False).alias("_now"))
+    sides = (pos.join(cal, ["fund", "date"])
+             .select("fund", "ticker", "quantity", "market_value", F.explode(F.array(now, before)).alias("_side"))
+             .select("fund", "ticker", "quantity", "market_value", "_side.*")
+             .where(F.col("date").isNotNull() & F.col("prev_date").isNotNull()))
     per_ticker = sides.groupBy("fund", "date", "prev_date", "ticker").agg(
         F.max(F.when(F.col("_now"), F.struct("quantity", "market_value"))).alias("n"),
         F.max(F.when(~F.col("_now"), F.struct("quantity", "market_value"))).alias("b"),
@@ -301,17 +306,14 @@ def fund_turnover(pos: DataFrame) -> DataFrame:
     price = (F.when(usable_now, _double("n.market_value") / _double("n.quantity"))
              .when(usable_before, _double("b.market_value") / _double("b.quantity")))
     change = qn - qb
-    valued = per_ticker.select("fund", "date", "prev_date", change.alias("change"), price.alias("price"))
-    priced = valued.where(F.col("price").isNotNull())
-    turnover = priced.groupBy("fund", "date", "prev_date").agg(
-        F.sum(F.when(F.col("change") > 0, F.col("change") * F.col("price")).otherwise(0.0)).alias("bought"),
-        F.sum(F.when(F.col("change") < 0, -F.col("change") * F.col("price")).otherwise(0.0)).alias("sold"),
-    )
-    pairs = cal.where(F.col("prev_date").isNotNull()).select("fund", "date", "prev_date")
-    return pairs.join(turnover, ["fund", "date", "prev_date"], "left").select(
-        "fund", "date", "prev_date",
-        F.coalesce("bought", F.lit(0.0)).alias("bought"),
-        F.coalesce("sold", F.lit(0.0)).alias("sold"))
+    valued = per_ticker.select("fund", "date", "prev_date", change.alias("change"), (change * price).alias("value"))
+
+    def total(moved, value):
+        return F.coalesce(F.sum(F.when(moved, value)), F.lit(0.0))
+
+    return valued.groupBy("fund", "date", "prev_date").agg(
+        total(F.col("change") > 0, F.col("value")).alias("bought"),
+        total(F.col("change") < 0, -F.col("value")).alias("sold"))
 
 
 def fund_turnover_query(spark: SparkSession, base: str) -> DataFrame:

@@ -138,8 +138,7 @@ def fetch_failure_summary_query(spark: SparkSession, base: str) -> DataFrame:
     return fetch_failure_summary(fetch_log(spark, base))
 
 
-def missing_ticker_report(log: DataFrame, bars: DataFrame, start=BACKFILL_START,
-                          end=BACKFILL_END) -> DataFrame:
+def missing_ticker_report(log: DataFrame, bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Backfill symbols that failed ('error', from their latest attempt) or
     returned no bar in [start, end) ('no_data'). The other symbols loaded."""
     attempts = (log.where(F.col("requested_start") == F.lit(start))
@@ -160,7 +159,8 @@ def missing_ticker_report(log: DataFrame, bars: DataFrame, start=BACKFILL_START,
 
 
 def missing_ticker_report_query(spark: SparkSession, base: str) -> DataFrame:
-    return missing_ticker_report(fetch_log(spark, base), latest_bars(price_bars(spark, base)))
+    return missing_ticker_report(fetch_log(spark, base), latest_bars(price_bars(spark, base)),
+                                 BACKFILL_START, BACKFILL_END)
 
 
 # Reference SQL (DuckDB) of the registered queries, for tests.

@@ -22,7 +22,7 @@ def trade_minute_bars_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_trade_report_query(spark: SparkSession, base: str) -> DataFrame:
-    return late_prints(unique_prints(trades(spark, base)), 300.0)
+    return late_prints(unique_prints(trades(spark, base), ("trade_id", "ticker", "ts", "received_at")), 300.0)
 
 
 # Reference SQL (DuckDB) of the registered queries, for tests.

@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -78,6 +79,24 @@ def test_stream_keeps_both_parts_of_a_version_and_repeats_count_once(spark, fold
     assert sorted(r.line_no for r in read_ingested(spark, folder).collect()) == [1, 2]
 
 
+def test_rewritten_csv_file_replaces_its_old_rows(spark, folder):
+    def write(name, tickers, at):
+        path = os.path.join(folder, "csv", name)
+        with open(path, "w") as f:
+            f.writelines(f"01-08-2025,{t},,,,,,,5,,,\n" for t in tickers)
+        os.utime(path, (at, at))
+
+    os.mkdir(os.path.join(folder, "csv"))
+    paths = [f"{folder}/{name}" for name in ("csv", "h", "versions")]
+    write(FILE, ["AAA", "BBB"], 1_754_000_000)
+    write("yyy_holdings_20250801.csv", ["CCC"], 1_754_000_000)
+    assert loads.reload_csv_folder(spark, *paths) == 3
+    assert loads.reload_csv_folder(spark, *paths) == 0
+    write(FILE, ["BBB", "DDD"], 1_754_000_060)
+    loads.reload_csv_folder(spark, *paths)
+    assert [ticker for ticker, _ in held(spark, folder + "/h")] == ["BBB", "CCC", "DDD"]
+
+
 def test_print_a_month_late_still_counts(spark, folder):
     def trade(number, month, day, price, hour=15):
         at = dt.datetime(2025, month, day, hour)
