@@ -8,7 +8,6 @@ other occurrence go.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,56 +16,92 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import cut, raw_texts, sha256
+from fundlens.llm.common import cut, raw_texts, sha256, small_parts
 from fundlens.session import read_table, ship_package
 
 RUN_SENTENCES = 3
 RUN_WORDS = 20
 #: A sentence ends at closing punctuation or a line break, and after twelve words
 #: at the latest, so that passages of few long sentences also hold several runs.
-SENTENCE = re.compile(rb"(?:\S*[^\s.!?][^\S\n]+){0,11}\S+\s*|\s+")
-
-
-def sentences(text: bytes) -> list[bytes]:
-    """The sentences of a text with the white space after them; joined, they are
-    the text."""
-    return SENTENCE.findall(text)
+SENTENCE_WORDS = 12
+BLANK, BREAK, CLOSING = 1, 3, 4
+_KINDS = bytes(BREAK if c == 10 else BLANK if bytes([c]).isspace() else CLOSING if c in b".!?" else 0 for c in range(256))
+#: Odd, so that its powers can be divided out again modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+
+
+def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(byte offset, word number) of each sentence's start, and of the text's end.
+    White space belongs to the sentence before it, at the start to the first one."""
+    padded = np.frombuffer((b" %b " % text).translate(_KINDS), np.uint8)
+    blank = (padded & BLANK).view(bool)
+    kind, edges = padded[1:-1], np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.unique([0, len(text)]), np.zeros(1 + bool(text), np.int64)
+    final = kind[ends - 1] == CLOSING
+    broken = np.searchsorted(ends, np.flatnonzero(kind == BREAK), "right") - 1
+    final[broken[broken >= 0]] = True
+    final[-1] = True
+    last = np.flatnonzero(final)
+    words = np.diff(last, prepend=-1)
+    place = np.arange(len(starts)) - np.repeat(last - words + 1, words)
+    first = np.append(0, np.flatnonzero(final | (place % SENTENCE_WORDS == SENTENCE_WORDS - 1)) + 1)
+    return np.concatenate([[0], starts[first[1:-1]], [len(text)]]), first
 
 
 def runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(hash, number of sentences) of the run that starts at each sentence. A run
     has at least RUN_SENTENCES sentences and RUN_WORDS words; the last sentences,
-    where no such run starts, are left out."""
-    parts = [p.lower().split() for p in sentences(text)]
-    words = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-    marks = b"".join(xxhash.xxh64_digest(b" ".join(p)) for p in parts)
-    start = np.arange(len(parts))
-    end = np.maximum(start + RUN_SENTENCES, np.searchsorted(words, words[:-1] + RUN_WORDS))
-    start, end = start[end <= len(parts)], end[end <= len(parts)]
-    found = [xxhash.xxh64_intdigest(marks[8 * a:8 * b]) for a, b in zip(start.tolist(), end.tolist())]
-    return np.array(found, np.uint64).view(np.int64), (end - start).astype(np.int32)
+    where no such run starts, are left out.
+
+    A run's hash is the sum of its words' hashes, each times a power of BASE by
+    its place in the run. Sums over the text up to each word give all of them.
+    """
+    first = sentences(text)[1]
+    start = np.arange(len(first) - 1)
+    end = np.maximum(start + RUN_SENTENCES, np.searchsorted(first, first[:-1] + RUN_WORDS))
+    start, end = start[end < len(first)], end[end < len(first)]
+    words = text.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(BASE, len(words)), dtype=np.uint64))
+    a, b = first[start], first[end]
+    found = (sums[b] - sums[a]) * _powers(pow(BASE, -1, 1 << 64), len(words))[a]
+    return found.view(np.int64), (end - start).astype(np.int32)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64, from the zeroth on."""
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): for each document that must lose sentences, the first
-    sentence and the length of each repeated span."""
+    sentence and the length of each repeated span.
+
+    A span is repeated if a smaller doc_id holds it too, or if its own text has
+    it further up.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [runs(t) for t in raw_texts(batch)] or [runs(b"")]
-            counts = [len(h) for h, _ in found]
-            ids = batch.column("doc_id").to_numpy() if batch.num_rows else np.zeros(1, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts])),
-                 pa.array(np.concatenate([n for _, n in found])), pa.array(np.concatenate([h for h, _ in found]))],
-                ["doc_id", "start", "length", "span"])
+        for part in (p for batch in batches for p in small_parts(batch)):
+            found = [runs(t) for t in raw_texts(part)]
+            again = [np.ones(len(h), bool) for h, _ in found]
+            for mark, (h, _) in zip(again, found):
+                mark[np.unique(h, return_index=True)[1]] = False
+            ids = np.repeat(part.column("doc_id").to_numpy(), [len(h) for h, _ in found])
+            columns = (ids, np.concatenate([np.arange(len(h), dtype=np.int32) for h, _ in found]),
+                       np.concatenate([n for _, n in found]), np.concatenate([h for h, _ in found]), np.concatenate(again))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "length", "span", "again"])
 
     ship_package(docs.sparkSession)
     spans = (docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(run, "doc_id long, start int, length int, span long"))
-    place = F.struct("doc_id", "start")
-    repeated = cut(spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                   .where("first < last").select("span", "first"))
-    return (spans.join(repeated, "span").where(place != F.col("first"))
+             .mapInArrow(run, "doc_id long, start int, length int, span long, again boolean"))
+    repeated = cut(spans.groupBy("span")
+                   .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("again").alias("within"))
+                   .where("first_id < last_id or within").select("span", "first_id"))
+    return (spans.join(repeated, "span").where("doc_id > first_id or again")
             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
 
@@ -85,12 +120,12 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts, totals, dropped = [], [], []
             for text, spans in zip(raw_texts(batch), batch.column("_llm_spans").to_pylist()):
-                parts = sentences(text)
-                covered = np.zeros(len(parts), bool)
+                starts = sentences(text)[0].tolist()
+                covered = np.zeros(len(starts) - 1, bool)
                 for s in spans or ():
                     covered[s["start"]:s["start"] + s["length"]] = True
-                texts.append(b"".join(p for p, gone in zip(parts, covered.tolist()) if not gone))
-                totals.append(len(parts))
+                texts.append(b"".join(text[starts[i]:starts[i + 1]] for i in np.flatnonzero(~covered)) if spans else text)
+                totals.append(len(covered))
                 dropped.append(int(covered.sum()))
             columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],

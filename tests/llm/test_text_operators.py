@@ -150,6 +150,21 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got == {1: texts[1], 2: texts[2], 3: own[3], 4: own[4] + own[5], 5: "", 6: ""}
 
 
+def test_passages_repeated_within_a_text_stay_once(spark):
+    rng = random.Random(11)
+    passage = ". ".join(prose(rng, 9) for _ in range(8)) + ".\n"
+    texts = [(1, passage + passage.upper()), (2, "  \n" + prose(rng, 60)), (2, "  \n" + prose(rng, 60)), (3, " \n")]
+    got = [(r["doc_id"], r["text"]) for r in spans.drop_repeated_spans(documents(spark, texts)).collect()]
+    assert sorted(got) == sorted([(1, passage), *texts[1:]])
+
+
+def test_sentences_end_at_marks_breaks_and_twelve_words():
+    text = b" A b. c\n d " + b"e " * 12 + b"f!"
+    starts, words = spans.sentences(text)
+    assert [text[a:b] for a, b in zip(starts, starts[1:])] == [b" A b. ", b"c\n ", b"d " + b"e " * 11, b"e f!"]
+    assert words.tolist() == [0, 2, 3, 15, 17]
+
+
 def test_licence_notices_are_found_in_running_text(spark):
     rng = random.Random(6)
     texts = {1: prose(rng, 50), 2: f"{prose(rng, 40)} Released under the\nMIT License. {prose(rng, 900)}",
