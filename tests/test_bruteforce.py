@@ -55,6 +55,18 @@ def made_up_watchlists(spark):
     return spark.createDataFrame(rows, WATCHLIST_SCHEMA)
 
 
+def test_unreadable_yaml_is_reported(spark):
+    from fundlens.operators.watchlists import unreadable_yaml, yaml_items
+
+    # Made up for the test: the second body is deliberately broken.
+    lists = spark.createDataFrame(
+        [(1, "yaml", "tickers:\n  - AAA\n"), (2, "yaml", "tickers: [AAA\nother: }"), (3, "text", "]"), (4, "yaml", None)],
+        "watchlist_id long, format string, body string")
+    (found,) = unreadable_yaml(lists).collect()
+    assert found.watchlist_id == 2 and "line 2" in found.error
+    assert [r.watchlist_id for r in yaml_items(lists).collect()] == [1]
+
+
 def test_yaml_scan_reads_every_scalar_as_text(made_up_watchlists):
     from fundlens.operators.watchlists import yaml_items
 
