@@ -158,11 +158,37 @@ def test_passages_repeated_within_a_text_stay_once(spark):
     assert sorted(got) == sorted([(1, passage), *texts[1:]])
 
 
-def test_sentences_end_at_marks_breaks_and_twelve_words():
-    text = b" A b. c\n d " + b"e " * 12 + b"f!"
+def test_sentences_end_at_marks_breaks_and_within_ten_words():
+    text = f" A b. c\n {prose(random.Random(12), 300)} f!".encode()
     starts, words = spans.sentences(text)
-    assert [text[a:b] for a, b in zip(starts, starts[1:])] == [b" A b. ", b"c\n ", b"d " + b"e " * 11, b"e f!"]
-    assert words.tolist() == [0, 2, 3, 15, 17]
+    parts = [text[a:b] for a, b in zip(starts, starts[1:])]
+    assert parts[:2] == [b" A b. ", b"c\n "] and b"".join(parts) == text
+    assert [len(p.split()) for p in parts] == [b - a for a, b in zip(words, words[1:])]
+    assert max(len(p.split()) for p in parts) <= 10 and len(parts) < 100
+
+
+@pytest.mark.parametrize("marks", ["", ".", ",;."])
+def test_fifty_repeated_words_go_wherever_they_stand(spark, marks):
+    rng = random.Random(13)
+
+    def text(words):
+        return " ".join(w + (rng.choice(marks) if marks and rng.random() < 0.1 else "") for w in prose(rng, words).split())
+
+    texts = {}
+    for i in range(0, 200, 2):
+        passage = text(50)
+        for k in (i, i + 1):
+            texts[k] = [f"{text(rng.randint(1, 60))} before{k}", passage, f"after{k} {text(rng.randint(1, 60))}"]
+    docs = documents(spark, [(i, " ".join(t)) for i, t in texts.items()])
+    got = {r["doc_id"]: r["text"] for r in spans.drop_repeated_spans(docs).collect()}
+    left = []
+    for i, (before, passage, after) in texts.items():
+        if i % 2 == 0:
+            assert got[i] == f"{before} {passage} {after}"
+            continue
+        assert got[i].startswith(before) and got[i].endswith(after)
+        left.append(len(got[i].split()) - len(before.split()) - len(after.split()))
+    assert max(left) <= 30 and sum(left) / len(left) < 12
 
 
 def test_licence_notices_are_found_in_running_text(spark):
