@@ -6,6 +6,9 @@ shingle hashes in an order of the band's own, and a window retrieves the templat
 that agree with it in any band. Retrieved templates are then verified by the share
 of their shingles found.
 
+Notices of related licences share most of their words. Where all that speaks for one
+licence also speaks for another whose notice matches better, only the better counts.
+
 A window inside a full copy of a notice equals a window of its template and is
 always found. The worst case is a notice of exactly five words, a single shingle.
 A band misses it if both neighbours in the text come first in the band's order,
@@ -15,7 +18,7 @@ notices are missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import cut
@@ -27,6 +30,29 @@ BANDS = 12
 TURN = 5
 CONTAINED = 0.8
 
+_GNU = ("it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+        "or (at your option) any later version")
+_GNU_ONLY = "it under the terms of the GNU {} version {} as published by the Free Software Foundation"
+_GNU_SHORT = "licensed under the GNU {}, version {}"
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [notice.format(name, version) for notice in (_GNU, _GNU_ONLY, _GNU_SHORT)]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the six Creative Commons licences in their versions."""
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    scopes = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+    return {f"CC-{kind}-{version}": [
+        f"Licensed under CC {kind} {version}",
+        f"This work is licensed under a Creative Commons {name} {version} {scope} License",
+        f"Creative Commons {name} {version} {scope}",
+    ] for kind, name in kinds.items() for version, scope in scopes.items()}
+
+
 #: Short notices by which documents and source files state their licence.
 NOTICES = {
     "Apache-2.0": [
@@ -40,22 +66,35 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version",
+    "ISC": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0",
+        "Creative Commons CC0 1.0 Universal",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide",
+        "has waived all copyright and related or neighboring rights to",
     ],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    **_creative_commons(),
 }
 
 
@@ -96,7 +135,9 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
     """(doc_id, licence, containment): the licences whose notice a document holds.
 
     A notice counts if at least the part ``contained`` of its shingles occur in
-    the document; ``containment`` is that of the licence's best notice. Documents
+    the document; ``containment`` is that of the licence's best notice. A notice
+    found only by shingles that a better match of another licence has too does not
+    count: it is a relative of the notice that is really there. Documents
     without a licence, with fewer than five words or with NULL text have no row.
     Rows that repeat a doc_id count as one document. ``notices`` is a catalogue
     held by the caller, so it is small enough to send to every task. Notices under
@@ -105,17 +146,26 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
     templates = cut(template_table(docs.sparkSession, notices))
     known = templates.select("template", "licence", F.explode("shingles").alias("shingle")).distinct()
     keys = cut(banded_windows(templates).select("template", "band", "value").distinct())
-    values = [row["value"] for row in keys.select("value").distinct().collect()]
+    values = ", ".join(f"{row['value']}L" for row in keys.select("value").distinct().collect())
 
     texts = shingled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    near = (banded_windows(texts).where(F.col("value").isin(values))
+    near = (banded_windows(texts).where(f"value in ({values})")
             .join(F.broadcast(keys), ["band", "value"])
             .select("doc_id", "template", F.explode("window").alias("shingle")))
     sizes = known.groupBy("template", "licence").agg(F.count("*").alias("size"))
-    return (near.join(F.broadcast(known.select("template", "shingle")), ["template", "shingle"])
-            .distinct().groupBy("doc_id", "template").agg(F.count("*").alias("found"))
-            .join(F.broadcast(sizes), "template")
-            .withColumn("containment", F.col("found") / F.col("size")).where(F.col("containment") >= contained)
+    matches = (near.join(F.broadcast(known.select("template", "shingle")), ["template", "shingle"])
+               .distinct().groupBy("doc_id", "template").agg(F.collect_list("shingle").alias("found"))
+               .join(F.broadcast(sizes), "template")
+               .withColumn("containment", F.size("found") / F.col("size")).where(F.col("containment") >= contained)
+               .groupBy("doc_id").agg(F.collect_list(F.struct("licence", "containment", "found")).alias("matches")))
+
+    def better(m: Column, other: Column) -> Column:
+        rank, other_rank = (F.struct(x["containment"], F.size(x["found"])) for x in (m, other))
+        return ((other["licence"] != m["licence"]) & (other_rank > rank)
+                & (F.size(F.array_except(m["found"], other["found"])) == 0))
+
+    own = F.filter("matches", lambda m: ~F.exists("matches", lambda other: better(m, other)))
+    return (matches.select("doc_id", F.explode(own).alias("match")).select("doc_id", "match.licence", "match.containment")
             .groupBy("doc_id", "licence").agg(F.max("containment").alias("containment")))
 
 

@@ -199,6 +199,28 @@ def test_licence_notices_are_found_in_running_text(spark):
     assert sorted((r["doc_id"], r["licence"], r["containment"]) for r in found) == [(2, "MIT", 1.0), (3, "Apache-2.0", 1.0)]
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", "2"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"),
+        "CC-BY-4.0": work.format("Attribution 4.0"), "CC-BY-SA-4.0": work.format("Attribution-ShareAlike 4.0"),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "Released under Creative Commons CC0 1.0 Universal.",
+    }
+    want = [{name} for name in texts] + [{"GPL-2.0", "GPL-3.0"}, {"AGPL-3.0", "GPL-3.0"}]
+    docs = documents(spark, [(i, " Some words between. ".join(texts[n] for n in sorted(names))) for i, names in enumerate(want)])
+    got = [set() for _ in want]
+    for r in licences.find_licences(docs).collect():
+        got[r["doc_id"]].add(r["licence"])
+    assert got == want
+
+
 def test_toxic_texts_are_told_from_others(spark):
     rng = random.Random(7)
     bad = ["vile", "scum", "idiot", "hateful"]  # stand for insults
