@@ -2,8 +2,10 @@
 
 Common words such as "the" or "und" occur in running text but hardly in lists,
 menus and other page furniture. Each of them is an anchor, and the next few
-content words after it form a signature. The set of a text's signatures is its
-fingerprint, and two texts are as alike as their sets by Jaccard.
+content words after it form a signature. Where a long stretch has no anchor, as in
+languages without a list of anchors, every word starts a signature. The set of a
+text's signatures is its fingerprint, and two texts are as alike as their sets by
+Jaccard.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from fundlens.llm.common import cut, sha256
 from fundlens.session import read_table
 
 CHAIN = 3
+#: Characters from which on a run without anchors is long, and a word is read letter
+#: by letter, as writing without spaces must be.
+LONG_RUN = 60
+LONG_WORD = 30
 #: Common words of English, German, French and Spanish.
 ANCHORS = """
 a an and are as at be by for from had has have he in is it of on or she that the they this to was were with
@@ -33,7 +39,8 @@ def signatures(text: Column) -> Column:
     Anchors are cut out of the text, which leaves runs of content words. A
     signature is the first CHAIN words from the start of a run, reading on into
     the next runs if it is short. The start of the text counts as an anchor, so
-    every text with a content word has a signature.
+    every text with a content word has a signature. In a long run, and in a text that
+    is a single run, CHAIN words from every word on form a signature too.
     """
     # Every word gets a space of its own on both sides, so neighbours can both match.
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
@@ -43,9 +50,17 @@ def signatures(text: Column) -> Column:
     def chains(runs: Column) -> Column:
         def chain(run: Column, i: Column) -> Column:
             ahead = [F.coalesce(F.get(runs, i + k), F.lit("")) for k in range(1, CHAIN)]
-            near = F.concat_ws(" ", F.substring(run, 1, 200), *[F.substring(r, 1, 200) for r in ahead])
-            return F.hash(F.slice(F.filter(F.split(near, " +"), lambda w: w != ""), 1, CHAIN))
-        return F.transform(runs, chain)
+            return F.hash(F.slice(F.filter(F.split(F.concat_ws(" ", run, *ahead), " +"), lambda w: w != ""), 1, CHAIN))
+
+        def further(run: Column) -> Column:
+            words = F.filter(F.split(run, " +"), lambda w: w != "")
+            units = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w))))
+            each = F.transform(F.array(units), lambda u: F.transform(u, lambda _, i: F.when(
+                i <= F.size(u) - CHAIN, F.hash(F.slice(u, i + 1, CHAIN)))))
+            return F.filter(F.element_at(each, 1), lambda h: h.isNotNull())
+
+        long = F.filter(runs, lambda r: (F.length(r) > LONG_RUN) | (F.size(runs) == 1))
+        return F.concat(F.transform(runs, chain), F.flatten(F.transform(long, further)))
 
     # The one-element array binds the runs to a name, so they are made only once.
     return F.sort_array(F.array_distinct(F.element_at(F.transform(F.array(pieces), chains), 1)))

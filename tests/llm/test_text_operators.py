@@ -85,6 +85,21 @@ def test_edits_take_the_text_of_the_next_document(spark):
     assert got[34]["near_next"] == 1 and got[7]["near_next"] < 0.2
 
 
+def test_fingerprints_cover_texts_without_anchors(spark):
+    rng = random.Random(14)
+    signs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(600))
+    plain = prose(rng, 300)
+    pairs = [(plain, plain[:-6] + " other"), ("w1 w2 w3 w4 w5", "w1 w2 w3 w4 w6"), (signs, signs[:400] + signs[:200]),
+             ("\u3002".join(signs[i:i + 9] for i in range(0, 600, 9)), "\u3002".join(signs[i:i + 9] for i in range(0, 300, 9)))]
+    docs = documents(spark, [(i, t) for i, t in enumerate(t for pair in pairs for t in pair)])
+    got = {r["doc_id"]: r["found"] for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("found")).collect()}
+    for i in range(0, len(got), 2):
+        assert got[i] != got[i + 1], i
+    assert len(set(got[0]) & set(got[1])) > 290
+    moved = documents(spark, [(1, "new " + plain)]).select(spotsigs.signatures(F.col("text")).alias("found")).first()["found"]
+    assert len(set(got[0]) & set(moved)) > 290
+
+
 def plain_simhash(text):
     words = (text or "").lower().split()
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
