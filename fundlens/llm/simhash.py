@@ -52,17 +52,21 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document, the fingerprint as a signed long."""
+def with_fingerprints(docs: DataFrame, name: str, shingle_words: int = 3) -> DataFrame:
+    """``docs`` with each text's fingerprint as a signed long in the column ``name``."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([simhash(t, shingle_words) for t in raw_texts(batch)], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.view(np.int64))], [*batch.schema.names, name])
 
     ship_package(docs.sparkSession)
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(compute, "doc_id long, fingerprint long"))
+    return docs.mapInArrow(compute, docs.select("*", F.lit(0).cast("long").alias(name)).schema)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """(doc_id, fingerprint) of every document, the fingerprint as a signed long."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return with_fingerprints(texts, "fingerprint", shingle_words).select("doc_id", "fingerprint")
 
 
 def close_pairs(values: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +163,15 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return buckets.select("members").mapInArrow(compare, "a long, b long").distinct()
 
 
+def labelled_fingerprints(marks: DataFrame, max_distance: int = 2) -> DataFrame:
+    """(fingerprint, first_id, label) of the distinct fingerprints in ``marks``: the
+    smallest doc_id that has it, and a label shared by its near-duplicate group."""
+    prints = cut(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = prints.select(F.col("fingerprint").alias("node"))
+    labels = connected_groups(nodes, fingerprint_links(prints, max_distance))
+    return prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -169,10 +182,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rows each get a row. A group whose ids are all NULL has a NULL component_id.
     """
     marks = cut(fingerprints(docs, shingle_words))
-    prints = cut(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    nodes = prints.select(F.col("fingerprint").alias("node"))
-    labels = connected_groups(nodes, fingerprint_links(prints, max_distance))
-    labelled = prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    labelled = labelled_fingerprints(marks, max_distance)
     first = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = labelled.join(first, "label").select("fingerprint", "component_id")
     return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -180,11 +190,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document left of each near-duplicate group: the one
-    with the smallest doc_id. Rows that repeat a doc_id count as one document.
-    Rows without an id cannot be named as anyone's copy and all stay."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    with the smallest doc_id, and of several such the one with the smallest
+    fingerprint. Different texts under one doc_id are in different groups and all
+    stay. Rows without an id cannot be named as anyone's copy and all stay."""
+    labelled = labelled_fingerprints(cut(fingerprints(docs, shingle_words)), max_distance)
+    kept = (labelled.where(F.col("first_id").isNotNull())
+            .groupBy("label").agg(F.min(F.struct("first_id", "fingerprint")).alias("kept"))
+            .select(F.col("kept.first_id").alias("doc_id"), F.col("kept.fingerprint").alias("_llm_fingerprint")))
+    key = ["doc_id", "_llm_fingerprint"]
+    return (with_fingerprints(docs, "_llm_fingerprint", shingle_words).join(kept, key, "left_semi")
+            .dropDuplicates(key).select(docs.columns)
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

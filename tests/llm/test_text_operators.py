@@ -131,6 +131,14 @@ def test_simhash_groups_are_those_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    rng = random.Random(15)
+    one, two, three = (prose(rng, 200) for _ in range(3))
+    docs = documents(spark, [(1, one), (1, two), (1, one), (2, two), (3, three), (None, three)])
+    got = [(r["doc_id"], r["text"]) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (1, two), (3, three), (None, three)], key=str)
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     rng = random.Random(4)
     pool = ["Subscribe to our letter", "  subscribe TO our letter\t", "short", "", "ÄÖÜäöüß 12", "ten chars!"]
