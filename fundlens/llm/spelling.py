@@ -19,12 +19,13 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import cut, raw_texts
 from fundlens.operators.graph import resolve_chains
 from fundlens.session import read_table, ship_package
+from fundlens.sinks.tables import staged
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
 END = "$"  # no letter; closes each word in the trie
@@ -47,23 +48,31 @@ def word_counts(docs: DataFrame, pattern: str = LETTERS) -> DataFrame:
 
 
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes on each word's path (turned, word, at, node, left) and the edges
-    (node, label, child) of the trie. An edge to a word's end has no child."""
-    entered = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned"))
-    entered = entered.withColumn("path", F.concat(F.when(F.col("turned"), F.reverse("word")).otherwise(F.col("word")), F.lit(END)))
-    steps = (entered.select("*", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at"))
+    """The nodes on each word's path (turned, path, at, node) and the edges (node,
+    first, label, child, reached) of the trie. An edge to a word's end has no child.
+
+    States start in the second half of their word, and the words they can reach are
+    one letter longer at most. So a word enters the trie just before its middle."""
+    entered = words.select(F.explode(F.expr("array(struct(false as turned, word as path), struct(true as turned, reverse(word) as path))"))
+                           .alias("e")).select("e.turned", F.concat("e.path", F.lit(END)).alias("path"))
+    steps = (entered.select("*", F.explode(
+                 F.expr("sequence(greatest(cast((length(path) - 1) div 2 as int) - 1, 0), length(path) - 1)")).alias("at"))
              .withColumn("node", F.expr("xxhash64(turned, at, left(path, at))")))
-    forks = (steps.groupBy("node").agg(F.min(F.expr("substr(path, at + 1, 1)")).alias("least"),
-                                       F.max(F.expr("substr(path, at + 1, 1)")).alias("most"))
+    following = F.expr("substr(path, at + 1, 1)")
+    forks = (steps.groupBy("node").agg(F.min(F.ascii(following)).alias("least"), F.max(F.ascii(following)).alias("most"))
              .where("least != most").select("node"))
-    after = Window.partitionBy("turned", "word").orderBy("at")
-    stops = cut(steps.join(forks, "node")
-                .withColumn("child", F.lead("node").over(after)).withColumn("until", F.lead("at").over(after))
-                .select("turned", "word", "at", "node", "child", F.expr("substr(path, at + 1)").alias("left"),
-                        F.expr("substr(path, at + 1, coalesce(until, length(path)) - at)").alias("label")))
-    edges = cut(stops.select("node", F.expr("left(label, 1)").alias("first"), "label", "child",
-                             F.when(F.col("child").isNull(), F.col("word")).alias("reached")).distinct())
-    return stops.select("turned", "word", "at", "node", "left"), edges
+    after = Window.partitionBy("turned", "path").orderBy("at")
+    stops = staged(steps.join(forks, "node").withColumn("child", F.lead("node").over(after))
+                   .withColumn("until", F.lead("at").over(after)), words.sparkSession, "trie-nodes")
+    edges = staged(stops.select("node", F.expr("substr(path, at + 1, coalesce(until, length(path)) - at)").alias("label"), "child",
+                             F.when(F.col("child").isNull(), _word()).alias("reached")).distinct(), words.sparkSession, "trie-edges")
+    return stops.select("turned", "path", "at", "node"), edges.withColumn("first", F.expr("left(label, 1)"))
+
+
+def _word() -> Column:
+    """The word that a path was made of."""
+    letters = F.expr("left(path, length(path) - 1)")
+    return F.when(F.col("turned"), F.reverse(letters)).otherwise(letters)
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -73,16 +82,19 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     edits = F.expr("""array(struct(substr(left, 2) as left, substr(label, 2) as label),
                             struct(left as left, substr(label, 2) as label),
                             struct(substr(left, 2) as left, label as label))""")
-    states = (stops.where("at >= length(word) div 2").join(edges, "node").where("first != left(left, 1)")
+    states = (stops.where("at >= (length(path) - 1) div 2")
+              .select("node", _word().alias("word"), F.expr("substr(path, at + 1)").alias("left"))
+              .join(edges, "node").where("first != left(left, 1)")
               .select("word", "child", "reached", F.explode(edits).alias("edit"))
               .select("word", "child", "reached", "edit.left", "edit.label"))
     found = None
     while True:
-        states = cut(states.where("startswith(left, label)")
-                     .select("word", "child", "reached", F.expr("substr(left, length(label) + 1)").alias("left")))
-        ended = states.where("child is null and left = ''").select("word", F.col("reached").alias("near"))
+        states = staged(states.where("startswith(left, label)")
+                        .select("word", "child", "reached", F.expr("substr(left, length(label) + 1)").alias("left"))
+                        .where("(child is null) = (left = '')"), words.sparkSession, "trie-states")
+        ended = states.where("child is null").select("word", F.col("reached").alias("near"))
         found = ended if found is None else found.unionByName(ended)
-        states = states.where("child is not null and left != ''")
+        states = states.where("child is not null")
         if states.isEmpty():
             return found.distinct()
         states = (states.select("word", F.col("child").alias("node"), "left")
