@@ -10,13 +10,20 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.functions import parse_money
 from fundlens.operators.holdings import TEXT_FIELDS, clean_holdings
 from fundlens.plans import loads, quality
 from fundlens.sinks.holdings import read_holdings_table
 from fundlens.sources.holdings_csv import field_count
-from fundlens.streaming.holdings import ingest_batch, read_ingested
+from fundlens.streaming.holdings import (
+    ingest_batch,
+    position_changes_batch,
+    read_ingested,
+    read_position_changes,
+    start_folder_sync,
+)
 from fundlens.streaming.prices import TRADE_LANDING_SCHEMA, daily_bars_batch, read_daily_bars
 
 FILE = "zzz_holdings_20250801.csv"
@@ -79,22 +86,65 @@ def test_stream_keeps_both_parts_of_a_version_and_repeats_count_once(spark, fold
     assert sorted(r.line_no for r in read_ingested(spark, folder).collect()) == [1, 2]
 
 
-def test_rewritten_csv_file_replaces_its_old_rows(spark, folder):
-    def write(name, tickers, at):
-        path = os.path.join(folder, "csv", name)
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_table_follows_a_folder_of_csv_files(spark, folder, as_stream):
+    landing, other = os.path.join(folder, "csv"), "yyy_holdings_20250801.csv"
+    os.mkdir(landing)
+
+    def write(name, lines, at):
+        path = os.path.join(landing, name)
         with open(path, "w") as f:
-            f.writelines(f"01-08-2025,{t},,,,,,,5,,,\n" for t in tickers)
+            f.writelines(f"{line},,,,,,,5,,,\n" for line in lines)
         os.utime(path, (at, at))
 
-    os.mkdir(os.path.join(folder, "csv"))
-    paths = [f"{folder}/{name}" for name in ("csv", "h", "versions")]
-    write(FILE, ["AAA", "BBB"], 1_754_000_000)
-    write("yyy_holdings_20250801.csv", ["CCC"], 1_754_000_000)
-    assert loads.reload_csv_folder(spark, *paths) == 3
-    assert loads.reload_csv_folder(spark, *paths) == 0
-    write(FILE, ["BBB", "DDD"], 1_754_000_060)
-    loads.reload_csv_folder(spark, *paths)
-    assert [ticker for ticker, _ in held(spark, folder + "/h")] == ["BBB", "CCC", "DDD"]
+    def sync():
+        if as_stream:  # every run restarts from the checkpoint
+            start_folder_sync(spark, landing, folder, folder + "/checkpoint").awaitTermination()
+        else:
+            loads.reload_csv_folder(spark, landing, folder + "/holdings", folder + "/versions")
+        rows = loads.read_folder_table(spark, folder + "/holdings").collect()
+        return sorted((r.file_name[:1], r.row_no, r.ticker, str(r.date)) for r in rows)
+
+    first, second = "2025-08-01", "2025-08-04"
+    write(FILE, ["01-08-2025,AAA", "01-08-2025,BBB"], 1_754_000_000)
+    write(other, ["01-08-2025,CCC", "soon,DDD"], 1_754_000_000)
+    start = [("y", 1, "CCC", first), ("y", 2, "DDD", "None"), ("z", 1, "AAA", first), ("z", 2, "BBB", first)]
+    assert sync() == start
+    assert sync() == start
+    write(FILE, ["04-08-2025,BBB"], 1_754_000_060)  # the correction moves to another date
+    assert sync() == start[:2] + [("z", 1, "BBB", second)]
+    write(other, [], 1_754_000_120)
+    assert sync() == [("z", 1, "BBB", second)]
+    write(other, ["01-08-2025,EEE"], 1_754_000_180)
+    assert sync() == [("y", 1, "EEE", first), ("z", 1, "BBB", second)]
+
+
+def test_position_changes_follow_corrections(spark, folder):
+    def batch(*rows):
+        return landed(spark, *[r[:4] for r in rows]).withColumn("quantity", F.element_at(
+            F.create_map(*[F.lit(x) for r in rows for x in (r[0], r[4])]), F.col("line_no")))
+
+    def run(batch_id, rows):
+        position_changes_batch(spark, rows, batch_id, folder)
+        return sorted((r.ticker, str(r.date)[5:], int(r.quantity), r.delta if r.delta is None else int(r.delta))
+                      for r in read_position_changes(spark, folder).collect())
+
+    later = [F.lit(f"zzz_holdings_2025080{d}.csv").alias("file_name") for d in (4, 5)]
+    rest = [*COLUMNS[1:]]
+    assert run(0, batch((1, 2, "01-08-2025", "AAA", "10"), (2, 2, "01-08-2025", "BBB", "7"))) == [
+        ("AAA", "08-01", 10, None), ("BBB", "08-01", 7, None)]
+    next_days = (batch((1, 5, "04-08-2025", "AAA", "15")).select(later[0], *rest)
+                 .unionByName(batch((1, 5, "05-08-2025", "BBB", "9")).select(later[1], *rest)))
+    both = [("AAA", "08-01", 10, None), ("AAA", "08-04", 15, 5), ("BBB", "08-01", 7, None), ("BBB", "08-05", 9, 2)]
+    assert run(1, next_days) == both
+    corrected = batch((1, 6, "04-08-2025", "CCC", "1")).select(later[0], *rest)
+    after = [both[0], *both[2:], ("CCC", "08-04", 1, None)]
+    assert run(2, corrected) == after
+    assert run(2, corrected) == after  # a replay after a restart
+    first = batch((1, 7, "soon", "AAA", "3"))
+    assert run(3, first) == [("BBB", "08-05", 9, None), after[-1]]
+    assert run(4, batch((1, 8, "soon", "BBB", "3")).select(later[0], *rest)) == [("BBB", "08-05", 9, None)]
+    assert run(5, batch((1, 8, "soon", "BBB", "3")).select(later[1], *rest)) == []
 
 
 def test_print_a_month_late_still_counts(spark, folder):

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pandas as pd
 
-from fundlens.sources.vendor import fetch_bars, fetch_report, fetched_bars
+from fundlens.plans.loads import fetch_and_land
+from fundlens.sinks.prices import read_prices_table
+from fundlens.sources.vendor import REPLY_SCHEMA, fetch_bars, fetch_report, fetched_bars, read_replies
 
 
 def fake_service(symbol, start, end):
@@ -48,3 +50,29 @@ def test_labels_of_any_form(spark):
     assert {r.ticker: (str(r.date), r.adj_close, r.close, r.volume, r.status) for r in got.collect()} == {
         "TWO": ("2025-08-01", 1.0, 2.0, 7, "ok"), "TWICE": ("2025-08-01", None, 3.0, None, "ok"),
         "UNDATED": ("None", None, None, None, "error")}
+
+
+def stray_service(symbol, start, end):
+    # Made-up replies for the test: labels in alphabetical order, of symbols that
+    # are spelled like fields, with a column that is no field.
+    if symbol == "BROKEN":
+        return pd.DataFrame({"Date": ["soon"], "Close": [1.0]})
+    day = pd.DatetimeIndex([pd.Timestamp(start)], name="Date")
+    labels = [("Close", symbol), ("Dividends", symbol), ("High", symbol), (" low", symbol), ("open", symbol), ("", "Volume")]
+    return pd.DataFrame([[5.0, 0.0, 7.0, 3.0, 4.0, 900]], day, pd.MultiIndex.from_tuples(labels))
+
+
+def test_symbols_spelled_like_fields_get_their_own_prices(spark, tmp_path):
+    symbols = spark.createDataFrame([("LOW",), ("OPEN",), ("BROKEN",), ("CLOSE",)], "ticker string")
+    fetched = fetch_and_land(spark, symbols, stray_service, dt.date(2025, 8, 1), dt.date(2025, 8, 2), str(tmp_path / "p"), 2)
+    day = dt.date(2025, 8, 1)
+    loaded = sorted(tuple(r) for r in read_prices_table(spark, str(tmp_path / "p/prices")).collect())
+    assert loaded == [(day, 4.0, 7.0, 3.0, 5.0, 900, t) for t in ("CLOSE", "LOW", "OPEN")]
+    assert [tuple(r) for r in fetch_report(fetched).collect()] == [("BROKEN", "error", "reply has unreadable dates")]
+
+
+def test_documents_that_are_no_replies_are_reported(spark):
+    replies = spark.createDataFrame([("A", "<html>", None), ("B", None, None), ("C", '{"columns": [["Date"]]}', None),
+                                     ("D", '{"columns": [["Date"], ["Close"]], "data": [["2025-08-01", 2.5]]}', None)], REPLY_SCHEMA)
+    got = {r.ticker: (r.status, r.close) for r in read_replies(replies).collect()}
+    assert got == {"A": ("error", None), "B": ("error", None), "C": ("error", None), "D": ("ok", 2.5)}
