@@ -53,3 +53,14 @@ QUARANTINE_SCHEMA = struct(
 BAR_QUARANTINE_SCHEMA = struct(
     ("ticker", StringType()), ("date", DateType()), ("fetched_at", TimestampType()), ("rule", StringType()),
 )
+
+CHECKED_PRICES_SCHEMA = struct(
+    ("target", StringType()), ("ticker", StringType()), ("date", DateType()), ("bar_time", TimestampType()),
+    ("fetched_at", TimestampType()), ("open", DoubleType()), ("high", DoubleType()), ("low", DoubleType()),
+    ("close", DoubleType()), ("volume", LongType()), ("rules", StringType()),
+)
+
+CHECKED_HOLDINGS_SCHEMA = struct(
+    ("target", StringType()), *[(f.name, f.dataType) for f in HOLDINGS_SCHEMA.fields[:3]],
+    ("no_ticker", BooleanType()), ("bad_date", BooleanType()), *[(f.name, f.dataType) for f in HOLDINGS_SCHEMA.fields[3:]],
+)

@@ -54,6 +54,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "p
     return int(obs.get.get("rows", 0) or 0)
 
 
+def append_by_target(df: DataFrame, folder: str, targets: tuple[str, ...], partition_cols=()) -> dict[str, int]:
+    """Append each row of ``df`` to the table that its column ``target`` names, at
+    ``folder``/target=<name>, in one pass. Returns the rows written to each table.
+    ``folder`` itself reads as all its tables together."""
+    obs = Observation(f"targets-{uuid.uuid4().hex[:8]}")
+    counted = df.observe(obs, *[F.count(F.when(F.col("target") == t, 1)).alias(t) for t in targets])
+    partitions = ("target", *partition_cols)
+    _rebalanced(counted, partitions).write.mode("append").partitionBy(*partitions).parquet(folder)
+    return {t: int(obs.get[t]) for t in targets}
+
+
 def check_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` projected to ``schema`` after checking that every column is
     present with exactly the declared type; raises ValueError otherwise.
