@@ -6,7 +6,8 @@ shingle hashes in an order of the band's own, and a window retrieves the templat
 that agree with it in any band. Retrieved templates are then verified by the share
 of their shingles found.
 
-Notices of related licences share most of their words. Where all that speaks for one
+A notice that names a version only counts where the version is found with it. Other
+notices of related licences share most of their words. Where all that speaks for one
 licence also speaks for another whose notice matches better, only the better counts.
 
 A window inside a full copy of a notice equals a window of its template and is
@@ -98,11 +99,15 @@ NOTICES = {
 }
 
 
+def _words(text: str) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingled(texts: DataFrame) -> DataFrame:
     """Replace the column ``text`` by ``shingles``: the hashes of every run of
     SHINGLE words, lower-cased letters and digits. NULL under SHINGLE words."""
     others = [c for c in texts.columns if c != "text"]
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = _words("text")
     last = F.size("words") - SHINGLE + 1
     return (texts.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
             .select(*others, F.transform(F.when(last >= 1, F.sequence(F.lit(1), last)),
@@ -124,10 +129,17 @@ def banded_windows(texts: DataFrame) -> DataFrame:
 
 
 def template_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """(template, licence, shingles) of every notice."""
+    """(template, licence, telling, shingles) of every notice. ``telling`` holds the
+    shingles with the whole version number, and is empty without one."""
     rows = [(i, name, text) for i, (name, text) in
             enumerate((name, text) for name, texts in notices.items() for text in texts)]
-    return shingled(spark.createDataFrame(rows, "template int, licence string, text string"))
+    texts = spark.createDataFrame(rows, "template int, licence string, text string")
+    numbers = F.transform(_words("text"), lambda w: w.rlike("[0-9]").cast("int"))
+    table = shingled(texts.select("template", "licence", numbers.alias("numbers"), "text"))
+    held = F.transform("shingles", lambda _, i: F.aggregate(F.slice("numbers", i + 1, SHINGLE), F.lit(0), lambda a, n: a + n))
+    return (table.withColumn("held", held)
+            .select("template", "licence", F.filter("shingles", lambda _, i: (F.get("held", i) > 0) & (
+                F.get("held", i) == F.array_max("held"))).alias("telling"), "shingles"))
 
 
 def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
@@ -135,8 +147,8 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
     """(doc_id, licence, containment): the licences whose notice a document holds.
 
     A notice counts if at least the part ``contained`` of its shingles occur in
-    the document; ``containment`` is that of the licence's best notice. A notice
-    found only by shingles that a better match of another licence has too does not
+    the document, and with them the version number that it names; ``containment`` is
+    that of the licence's best notice. A notice found only by shingles that a better match of another licence has too does not
     count: it is a relative of the notice that is really there. Documents
     without a licence, with fewer than five words or with NULL text have no row.
     Rows that repeat a doc_id count as one document. ``notices`` is a catalogue
@@ -152,11 +164,13 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
     near = (banded_windows(texts).where(f"value in ({values})")
             .join(F.broadcast(keys), ["band", "value"])
             .select("doc_id", "template", F.explode("window").alias("shingle")))
-    sizes = known.groupBy("template", "licence").agg(F.count("*").alias("size"))
+    sizes = (known.groupBy("template", "licence").agg(F.count("*").alias("size"))
+             .join(templates.select("template", "telling"), "template"))
     matches = (near.join(F.broadcast(known.select("template", "shingle")), ["template", "shingle"])
                .distinct().groupBy("doc_id", "template").agg(F.collect_list("shingle").alias("found"))
                .join(F.broadcast(sizes), "template")
                .withColumn("containment", F.size("found") / F.col("size")).where(F.col("containment") >= contained)
+               .where((F.size("telling") == 0) | F.arrays_overlap("telling", "found"))
                .groupBy("doc_id").agg(F.collect_list(F.struct("licence", "containment", "found")).alias("matches")))
 
     def better(m: Column, other: Column) -> Column:

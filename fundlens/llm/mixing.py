@@ -99,7 +99,7 @@ def _settle_blocks(units: DataFrame, seed: int) -> DataFrame:
                                           .cast(UNIT)), asc=False)
     start = F.struct(F.array().cast(f"array<{UNIT}>").alias("done"), F.element_at("members", 1).alias("open"))
     state_type = f"struct<done:array<{UNIT}>,open:{UNIT}>"
-    met = F.aggregate(F.slice("members", 2, BLOCK * BLOCK), start.cast(state_type),
+    met = F.aggregate(F.slice("members", F.lit(2), F.size("members") - 1), start.cast(state_type),
                       lambda s, x: _meet(s, x, seed).cast(state_type))
     return (units.groupBy("source", "block").agg(members.alias("members"))
             .select("source", "block", met.alias("met"))

@@ -222,6 +222,15 @@ def test_licence_notices_are_found_in_running_text(spark):
     assert sorted((r["doc_id"], r["licence"], r["containment"]) for r in found) == [(2, "MIT", 1.0), (3, "Apache-2.0", 1.0)]
 
 
+def test_other_versions_are_not_reported_as_known_ones(spark):
+    mozilla = "The contents of this file are subject to the Mozilla Public License Version {} (the License)."
+    eclipse = "This program is made available under the terms of the Eclipse Public License v{} which is here."
+    texts = {"MPL-1.1": mozilla.format("1.1"), "EPL-1.0": eclipse.format("1.0"), 3: mozilla.format("1.0"), 4: eclipse.format("3.0"),
+             5: "Licensed under the Apache License, Version 1.1", 6: mozilla.format("1. One")}
+    got = licences.find_licences(documents(spark, list(enumerate(texts.values(), 1)))).collect()
+    assert {(r["doc_id"], r["licence"]) for r in got} == {(1, "MPL-1.1"), (2, "EPL-1.0")}
+
+
 def test_related_licences_are_told_apart(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
            "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
