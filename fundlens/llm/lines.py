@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import cut, raw_texts, sha256
+from fundlens.llm.common import broadcast_if_small, cut, raw_texts, sha256
 from fundlens.llm.line_index import LineIndex
 from fundlens.session import read_table, ship_package
 
@@ -106,10 +106,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(away)], ["doc_id", "high", "low", "shard"]).filter(pa.array(gone | ~common))
 
-    index = (repeated.where(F.col("holders") <= limit).withColumn("shard", shard)
-             .groupBy("shard").applyInArrow(_build_shard, "shard long, index binary"))
-    probes = hashes.mapInArrow(spread, HASHES + ", shard long")
-    dropped = (probes.groupBy("shard").cogroup(index.groupBy("shard"))
+    kept = repeated.where(F.col("holders") <= limit).withColumn("shard", shard)
+    # A shard with more lookups of repeated lines than shards have lines on average is
+    # looked up by several tasks, each with a copy of its index and some documents.
+    crowded = cut(kept.groupBy("shard").agg((1 + F.floor(F.sum("holders") / max(1, total // shards))).alias("parts")).where("parts > 1"))
+    crowded = broadcast_if_small(crowded, "shard")
+    index = (kept.groupBy("shard").applyInArrow(_build_shard, "shard long, index binary").join(crowded, "shard", "left")
+             .select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part"), "index"))
+    probes = (hashes.mapInArrow(spread, HASHES + ", shard long").join(crowded, "shard", "left")
+              .withColumn("part", F.coalesce(F.pmod("doc_id", "parts"), F.lit(0))).drop("parts"))
+    dropped = (probes.groupBy("shard", "part").cogroup(index.groupBy("shard", "part"))
                .applyInArrow(_probe_shard, "doc_id long, high long"))
     return dropped.groupBy("doc_id").agg(F.collect_set("high").alias("highs"))
 
