@@ -1,16 +1,15 @@
 """Nearest neighbours by cosine as a block matrix join.
 
-Queries and candidates are cut into blocks, and each pair of blocks is one tile,
-compared in one task. Inside a tile, vectors are rounded to 8-bit integers, whose
-product gives every cosine with a known error bound. Pairs that could still be
-among the nearest under that bound are computed again from the original vectors
-in double precision, so the result is exact. Each tile passes on a heap of the
-best candidates per query, and the heaps are merged.
+Vectors are rounded to 8-bit integers, whose product gives every cosine with a known
+error bound. Queries and candidates are cut into blocks, and each pair of blocks is one
+tile, compared in one task from the small form alone. Pairs that could still be among
+the nearest under that bound are computed again from the original vectors in double
+precision, so the result is exact.
 """
 
 from __future__ import annotations
 
-import heapq
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -24,7 +23,8 @@ from fundlens.session import read_table, ship_package
 BLOCK_ROWS = 1 << 16
 LEAST_BLOCKS = 16
 STRIP_CELLS = 1 << 23
-NEAREST = "query_id long, vec_id long, score double"
+SMALL = "vec_id long, dims int, same long, small binary, scale double, error double"
+POSSIBLE = "query_id long, vec_id long, least double, most double"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -41,12 +41,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .withColumn("dims", F.size("embedding")))
 
 
-def _rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids = table.column("vec_id").to_numpy()
-    flat = pa.concat_arrays(table.column("embedding").chunks).flatten().to_numpy()
-    return ids, flat.reshape(len(ids), -1)
-
-
 def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors as 8-bit numbers times a scale, and the length of the error."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -56,30 +50,51 @@ def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale, np.linalg.norm(unit - small * scale[:, None], axis=1) + 1e-7
 
 
-def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", a, b) / (np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("ij,ij->i", b, b)))
-
-
-def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                    k: int) -> list[tuple[int, int, float]]:
-    """(query id, candidate id, cosine) of the k nearest candidates per query."""
+def small_vectors(vectors: DataFrame) -> DataFrame:
+    """The 8-bit form of usable vectors, an eighth of their size, with its scale and
+    error. ``same`` is a hash that equal vectors share."""
+    def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dims = batch.column("dims").to_numpy()
+            flat = batch.column("embedding").flatten().to_numpy()
+            starts = np.cumsum(dims) - dims
+            small, scale, error = [None] * len(dims), np.zeros(len(dims)), np.zeros(len(dims))
+            for d in np.unique(dims):
+                rows = np.flatnonzero(dims == d)
+                ints, scale[rows], error[rows] = _rounded(flat[starts[rows][:, None] + np.arange(d)])
+                for row, values in zip(rows, ints):
+                    small[row] = values.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("vec_id"), batch.column("dims"), batch.column("same"), pa.array(small, pa.binary()),
+                 pa.array(scale), pa.array(error)], ["vec_id", "dims", "same", "small", "scale", "error"])
+
+    return vectors.select("vec_id", "dims", F.xxhash64("embedding").alias("same"), "embedding").mapInArrow(rounded, SMALL)
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
+    small = np.frombuffer(b"".join(table.column("small").to_pylist()), np.int8).reshape(table.num_rows, -1)
+    return (*(table.column(c).to_numpy() for c in ("vec_id", "same", "scale", "error")), small)
+
+
+def possible_in_tile(asked: pa.Table, offered: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(query ids, candidate ids, least cosines, most cosines) of all pairs of a tile
+    that may be among the k nearest of their query, in strips of queries."""
+    query_ids, _, q_scale, q_error, queries = _columns(asked)
+    ids, same, scale, error, small = _columns(offered)
     # Equal vectors tie, and smaller ids win ties, so k + 1 copies of a vector
     # are enough even if one of them is the query itself.
-    _, same = np.unique(vectors, axis=0, return_inverse=True)
-    order = np.lexsort((ids, same.ravel()))
-    runs = same.ravel()[order]
-    kept = np.sort(order[np.arange(len(ids)) - np.searchsorted(runs, runs) <= k])
+    order = np.lexsort((ids, same))
+    runs = same[order]
+    kept = order[np.arange(len(ids)) - np.searchsorted(runs, runs) <= k]
     kept = kept[np.argsort(ids[kept])]
-    ids, vectors = ids[kept], vectors[kept]
-    small, scale, error = _rounded(vectors)
-    q_small, q_scale, q_error = _rounded(queries)
+    ids, scale, error = ids[kept], scale[kept], error[kept]
     # Products of 8-bit numbers add up exactly in floats while they stay below 2**24.
-    exact = np.float32 if 127 * 127 * vectors.shape[1] < 1 << 24 else np.float64
-    right = small.T.astype(exact)
-    found, strip = [], max(1, STRIP_CELLS // len(ids))
+    exact = np.float32 if 127 * 127 * small.shape[1] < 1 << 24 else np.float64
+    right = small[kept].T.astype(exact)
+    strip = max(1, STRIP_CELLS // len(ids))
     for start in range(0, len(query_ids), strip):
         part = slice(start, start + strip)
-        near = (q_small[part].astype(exact) @ right) * scale * q_scale[part, None]
+        near = (queries[part].astype(exact) @ right) * scale * q_scale[part, None]
         own = np.searchsorted(ids, query_ids[part])
         mine = np.flatnonzero((own < len(ids)) & (ids[np.minimum(own, len(ids) - 1)] == query_ids[part]))
         near[mine, own[mine]] = -np.inf
@@ -89,13 +104,23 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
         else:
             floor = np.full(len(near), -np.inf)
         row, column = np.nonzero((near + bound >= floor[:, None]) & (near > -np.inf))
-        scores = np.concatenate([_cosines(queries[part][row[i:i + 65536]], vectors[column[i:i + 65536]])
-                                 for i in range(0, len(row), 65536)] or [np.zeros(0)])
-        ends = np.searchsorted(row, np.arange(len(near) + 1))
-        for q, (a, b) in enumerate(zip(ends, ends[1:])):
-            best = heapq.nsmallest(k, zip((-scores[a:b]).tolist(), ids[column[a:b]].tolist()))
-            found += [(int(query_ids[start + q]), i, -s) for s, i in best]
-    return found
+        value, width = near[row, column], bound[row, column]
+        yield query_ids[part][row], ids[column], value - width, value + width
+
+
+def _exact_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cosines in double precision. Vectors are first divided by their largest
+    component, so that squares of very large or small ones stay finite."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        a, b = (batch.column(c).flatten().to_numpy() for c in ("asked", "offered"))
+        dims = batch.column("dims").to_numpy()
+        starts = np.cumsum(dims) - dims
+        a, b = (v / np.repeat(np.maximum.reduceat(np.abs(v), starts), dims) for v in (a, b))
+        dot, aa, bb = (np.add.reduceat(p, starts) for p in (a * b, a * a, b * b))
+        yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("vec_id"), pa.array(dot / (np.sqrt(aa) * np.sqrt(bb)))],
+                                         ["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -106,25 +131,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     the query is the query itself and is left out. Vectors are compared with those
     of the same length. With fewer than ``k`` candidates, all are returned.
     """
+    ship_package(vectors.sparkSession)
     vectors, queries = cut(vectors), cut(queries)
     sides = max(LEAST_BLOCKS, ceil(vectors.count() / BLOCK_ROWS)), ceil(queries.count() / BLOCK_ROWS) or 1
 
     def tiles(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        return (small_vectors(side).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
                 .groupBy("dims", "row_block", "column_block"))
 
     def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        found = (nearest_in_tile(*_rows(asked), *_rows(offered), k)
-                 if asked.num_rows and offered.num_rows else [])
-        q, v, s = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()),
-                         "score": pa.array(s, pa.float64())})
-
-    ship_package(vectors.sparkSession)
-    best = (tiles(queries, "row_block", sides[1], "column_block", sides[0])
-            .cogroup(tiles(vectors, "column_block", sides[0], "row_block", sides[1]))
-            .applyInArrow(compare, NEAREST))
+        found = list(possible_in_tile(asked, offered, k)) if asked.num_rows and offered.num_rows else []
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 4
+        return pa.table({name: pa.array(c, kind) for name, c, kind in zip(
+            ("query_id", "vec_id", "least", "most"), columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))})
+
+    possible = cut(tiles(queries, "row_block", sides[1], "column_block", sides[0])
+                   .cogroup(tiles(vectors, "column_block", sides[0], "row_block", sides[1]))
+                   .applyInArrow(compare, POSSIBLE))
+    # A pair stays if it may reach the k-th best cosine that is certain over all tiles.
+    by_least = Window.partitionBy("query_id").orderBy(F.desc("least"))
+    floor = (possible.withColumn("place", F.row_number().over(by_least)).where(F.col("place") <= k)
+             .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("least")).alias("floor")))
+    surviving = possible.join(floor, "query_id").where("floor is null or most >= floor").select("query_id", "vec_id")
+    best = (surviving.join(queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"), "dims"), "query_id")
+            .join(vectors.select("vec_id", F.col("embedding").alias("offered")), "vec_id")
+            .select("query_id", "vec_id", "dims", "asked", "offered")
+            .mapInArrow(_exact_cosines, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -35,6 +35,13 @@ def test_few_candidates_are_all_returned(spark):
     assert nearest_neighbours(usable.limit(0), usable.limit(0)).count() == 0
 
 
+def test_neighbours_of_very_large_and_small_vectors(spark):
+    rows = [(0, [1e200, 2e200]), (1, [2e-200, 4e-200]), (2, [-1.0, 0.0]), (3, [1e200, 0.0]), (4, [1.0, 2.0, 3.0])]
+    usable = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = [(r["vec_id"], round(r["score"], 9)) for r in nearest_neighbours(usable, usable.where("vec_id = 0")).orderBy("rank").collect()]
+    assert got == [(1, 1.0), (3, round(5 ** -0.5, 9)), (2, -round(5 ** -0.5, 9))]
+
+
 def test_bit_planes_find_all_close_pairs():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 40, np.uint64)
