@@ -84,6 +84,46 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
 
 
+def fingerprint_classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, found): documents with equal signature sets form a class,
+    named by its smallest doc_id. Rows without a doc_id are left out, and of rows that
+    repeat one the smallest set counts. NULL counts as an empty text."""
+    found = cut(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
+                                                        signatures(F.coalesce("text", F.lit(""))).alias("found"))
+                .groupBy("doc_id").agg(F.min("found").alias("found")))
+    return found.join(found.groupBy("found").agg(F.min("doc_id").alias("class_id")), "found").select("doc_id", "class_id", "found")
+
+
+def similar_classes(classes: DataFrame, at_least: float = 0.8) -> DataFrame:
+    """(class_id, other_id, likeness) of all pairs of classes that are alike by
+    ``at_least`` (above 0), the smaller id first.
+
+    Sets are partitioned by length, in steps so wide that a set's partners lie in its
+    own partition or in a neighbouring one. Within these, two sets can only be alike
+    enough if they share one of their rarest signatures, so only sets that do are
+    compared. Common signatures, which many documents hold, bring no pairs together.
+    """
+    sets = cut(classes.where("doc_id = class_id").select("class_id", "found").distinct())
+    each = sets.select("class_id", F.explode("found").alias("signature"))
+    ranked = (each.join(each.groupBy("signature").agg(F.count("*").alias("held")), "signature")
+              .groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("held", "signature"))).alias("ranked"))
+              .withColumn("length", F.size("ranked")))
+    least_shared = F.ceil(at_least * F.col("length") - 1e-9).cast("int")
+    step = F.floor(F.log("length") / (F.log(F.lit(1 / at_least)) + 1e-9))
+    rare = cut(ranked.select("class_id", "length", step.alias("step"),
+                             F.explode(F.slice("ranked", 1, F.col("length") - least_shared + 1)["signature"]).alias("signature")))
+    shorter = rare.select("signature", F.explode(F.array("step", F.col("step") + 1)).alias("step"),
+                          F.col("class_id").alias("a"), F.col("length").alias("a_length"))
+    longer = rare.select("signature", "step", F.col("class_id").alias("b"), F.col("length").alias("b_length"))
+    once = "(a_length < b_length or a_length = b_length and a < b) and a_length >= b_length * {} - 1e-9".format(at_least)
+    pairs = shorter.join(longer, ["signature", "step"]).where(once).select("a", "b").distinct()
+    return (pairs.join(sets.select(F.col("class_id").alias("a"), F.col("found").alias("a_found")), "a")
+            .join(sets.select(F.col("class_id").alias("b"), F.col("found").alias("b_found")), "b")
+            .select(F.least("a", "b").alias("class_id"), F.greatest("a", "b").alias("other_id"),
+                    likeness(F.col("a_found"), F.col("b_found"), at_least).alias("likeness"))
+            .where(F.col("likeness") >= at_least))
+
+
 def following_documents(keys: DataFrame) -> DataFrame:
     """(key, next_key, cut) for distinct ``keys``: the next smaller key, and the
     largest one after the smallest.
