@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fundlens.operators.splits import split_adjusted_changes
 from fundlens.plans import loads, trading
 from fundlens.sinks.prices import read_prices_table, upsert_prices
 from fundlens.sources.tables import price_bars
@@ -47,6 +48,14 @@ def test_inflows_are_not_trading(spark):
     assert got == {"A": (5, 1.5, 0), "B": (10, 1.5, 0), "C": (30, 1.5, 15), "SOLD": (-8, 1.5, -12), "NEW": (4, 1.5, 4)}
 
 
+def test_splits_are_not_trades(spark):
+    pos = held(spark, ("F", "A", 1, 10), ("F", "A", 3, 40), ("F", "A", 6, 5), ("F", "B", 1, 7), ("F", "B", 3, 9), ("G", "A", 3, 8), ("G", "A", 4, None))
+    splits = spark.createDataFrame([("A", DAYS[3], 4.0), ("A", DAYS[5], 0.1), ("A", DAYS[1], 3.0)], "ticker string, date date, ratio double")
+    got = {(r.fund, r.ticker, r.date.day): r.delta and float(r.delta) for r in split_adjusted_changes(pos, splits).collect()}
+    assert got == {("F", "A", 1): None, ("F", "A", 3): 0, ("F", "A", 6): 1, ("F", "B", 1): None, ("F", "B", 3): 2,
+                   ("G", "A", 3): None, ("G", "A", 4): None}
+
+
 def test_returns_count_bars_not_days(spark):
     pos = held(spark, ("F", "A", 1, 10), ("F", "A", 2, 15), ("G", "A", 1, 10), ("G", "A", 2, 8), ("F", "A", 4, 1), ("G", "A", 4, 15))
     prices = bars(spark, A=[1, 10, None, 20, 1, 1, None, 1, 30, 2, 10])
