@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fundlens.functions import clean_symbol
 from fundlens.operators.prices import keyed_bars, latest_bars
@@ -22,7 +22,7 @@ from fundlens.sources.tables import price_bars, trades, watchlists
 
 log = logging.getLogger(__name__)
 
-COMPLETED_PRICES_SCHEMA = StructType(PRICES_SCHEMA.fields).add("origin", StringType())
+COMPLETED_PRICES_SCHEMA = StructType([*PRICES_SCHEMA.fields, StructField("origin", StringType())])
 COMPLETED_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "origin")
 
 
