@@ -41,3 +41,7 @@ def test_current_rows_are_dealt_out_by_the_size_of_their_table(spark, base):
 def test_calendar_counts_tickers_and_files_once(spark, base):
     rows = positions.fund_snapshot_calendar_query(spark, base).collect()
     assert {(r.rows, r.tickers, r.files, int(r.market_value)) for r in rows} == {(40, 40, 1, 400)} and len(rows) == 15
+
+
+def test_all_dates_of_a_position_lie_in_one_partition(spark, base):
+    assert parts_of(positions.current_positions(spark, base), "fund", "ticker") == 1
