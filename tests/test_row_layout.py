@@ -45,3 +45,8 @@ def test_calendar_counts_tickers_and_files_once(spark, base):
 
 def test_all_dates_of_a_position_lie_in_one_partition(spark, base):
     assert parts_of(positions.current_positions(spark, base), "fund", "ticker") == 1
+
+
+def test_all_holders_of_a_ticker_on_a_date_are_counted_in_one_shuffle(spark, base):
+    assert "count(distinct" not in positions.holder_count_query(spark, base)._jdf.queryExecution().toString()
+    assert {r.holders for r in positions.holder_count_query(spark, base).collect()} == {3}
