@@ -5,11 +5,14 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundlens.operators.holdings import PARTS_PER_SPLIT, TEXT_FIELDS, current_holdings
-from fundlens.plans import positions
+from fundlens.plans import loads, positions
+from fundlens.session import checkpoint_dir
 from fundlens.sources.tables import landed_holdings
 
 
@@ -50,3 +53,10 @@ def test_all_dates_of_a_position_lie_in_one_partition(spark, base):
 def test_all_holders_of_a_ticker_on_a_date_are_counted_in_one_shuffle(spark, base):
     assert "count(distinct" not in positions.holder_count_query(spark, base)._jdf.queryExecution().toString()
     assert {r.holders for r in positions.holder_count_query(spark, base).collect()} == {3}
+
+
+def test_first_load_writes_its_rows_once(spark, base, tmp_path):
+    staging = f"{checkpoint_dir(spark).removeprefix('file:')}/fundlens-staging"
+    before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    assert loads.refresh_holdings(spark, landed_holdings(spark, base), f"{tmp_path}/h") == 600
+    assert (set(os.listdir(staging)) if os.path.isdir(staging) else set()) == before
