@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, TimestampType
 
 from fundlens.functions import clean_symbol, utc_date
-from fundlens.operators.holdings import SUM_DECIMAL, clean_holdings, current_versions, positions
+from fundlens.operators.holdings import SUM_DECIMAL, VERSION_KEY, clean_holdings, current_versions, positions
 from fundlens.operators.prices import latest_bars
 from fundlens.operators.pricing import price_intervals, with_close_on
 from fundlens.plans.common_sql import COMMON_CTES
@@ -80,8 +80,9 @@ def run_daily(landed: DataFrame, bars: DataFrame, run_at: dt.datetime, folder: s
     current = staged(latest_bars(bars.where(F.col("fetched_at") <= by_then)), spark, "current-bars")
     upsert_bars_batch(spark, current, f"{folder}/prices")
     log.info("daily run of %s loaded %d holdings rows", run_at, n)
-    known = current_versions(read_versions(spark, f"{folder}/holdings").where(F.col("landed_at") <= by_then))
-    pos = positions(known.withColumn("ticker", clean_symbol("ticker")))
+    known = read_versions(spark, f"{folder}/holdings").where(F.col("landed_at") <= by_then)
+    lines = known.select(*VERSION_KEY, "fund", "date", clean_symbol("ticker").alias("ticker"), "quantity", "market_value")
+    pos = positions(current_versions(known, lines, by=("fund", "ticker")))
     overwrite_partitions(newest_changes(pos, current).withColumn("run_at", by_then), f"{folder}/report", ("run_at",))
     return read_report(spark, f"{folder}/report", run_at)
 
