@@ -60,3 +60,12 @@ def test_first_load_writes_its_rows_once(spark, base, tmp_path):
     before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
     assert loads.refresh_holdings(spark, landed_holdings(spark, base), f"{tmp_path}/h") == 600
     assert (set(os.listdir(staging)) if os.path.isdir(staging) else set()) == before
+
+
+def test_changed_csv_files_are_parsed_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "zzz_holdings_20250801.csv").write_text("01-08-2025,AAA,,,,,,,5,,,\n")
+    parsed = []
+    monkeypatch.setattr(loads, "replace_file_versions", lambda spark, rows, *a, **k: parsed.append(rows) or 1)
+    loads.reload_csv_folder(spark, str(tmp_path / "csv"), f"{tmp_path}/h", f"{tmp_path}/v")
+    assert all(f.endswith(".parquet") for f in parsed[0].inputFiles())
