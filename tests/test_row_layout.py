@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.operators.holdings import PARTS_PER_SPLIT, TEXT_FIELDS, current_holdings
 from fundlens.plans import loads, positions
 from fundlens.session import checkpoint_dir
+from fundlens.sinks.holdings import read_holdings_table
 from fundlens.sources.tables import landed_holdings
 
 
@@ -62,6 +63,20 @@ def test_first_load_writes_its_rows_once(spark, base, tmp_path):
     assert (set(os.listdir(staging)) if os.path.isdir(staging) else set()) == before
 
 
+def test_reloaded_files_share_partitions_by_month(spark, base, tmp_path):
+    landed, table = landed_holdings(spark, base), f"{tmp_path}/h"
+    versions = landed.select("file_name", "landed_at")
+    assert loads.reload_changed_files(spark, landed, versions, table, f"{tmp_path}/v") == 600
+    months = {d for f in os.listdir(table) if f.startswith("fund=") for d in os.listdir(f"{table}/{f}") if not d.startswith(".")}
+    assert months == {"month=2025-08-01", "month=__HIVE_DEFAULT_PARTITION__"}
+    # One file is corrected and loses all but its first line; the month's other files stay.
+    corrected = landed.where("file_name = 'f1_holdings_20250805.csv' and line_no = 1").withColumn("landed_at", F.timestamp_seconds(F.lit(1754600000)))
+    loads.reload_changed_files(spark, corrected, corrected.select("file_name", "landed_at"), table, f"{tmp_path}/v")
+    held = read_holdings_table(spark, table).groupBy("file_name").count().collect()
+    assert len(held) == 15 and {r["count"] for r in held if r.file_name != "f1_holdings_20250805.csv"} == {40}
+    assert [r["count"] for r in held if r.file_name == "f1_holdings_20250805.csv"] == [1]
+
+
 def test_changed_csv_files_are_parsed_once(spark, tmp_path, monkeypatch):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "zzz_holdings_20250801.csv").write_text("01-08-2025,AAA,,,,,,,5,,,\n")
