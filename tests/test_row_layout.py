@@ -84,3 +84,14 @@ def test_changed_csv_files_are_parsed_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loads, "replace_file_versions", lambda spark, rows, *a, **k: parsed.append(rows) or 1)
     loads.reload_csv_folder(spark, str(tmp_path / "csv"), f"{tmp_path}/h", f"{tmp_path}/v")
     assert all(f.endswith(".parquet") for f in parsed[0].inputFiles())
+
+
+def test_rows_stay_where_they_are_when_old_versions_are_dropped(spark, base):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = current_holdings(landed_holdings(spark, base))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
