@@ -51,6 +51,18 @@ def test_all_dates_of_a_position_lie_in_one_partition(spark, base):
     assert parts_of(positions.current_positions(spark, base), "fund", "ticker") == 1
 
 
+@pytest.mark.parametrize("query", [positions.top_positions_query])
+def test_snapshots_are_ranked_in_partitions_that_grow_with_the_table(spark, base, query):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        parts = query(spark, base).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(name, before)
+    assert parts == PARTS_PER_SPLIT * landed_holdings(spark, base).rdd.getNumPartitions()
+
+
 def test_all_holders_of_a_ticker_on_a_date_are_counted_in_one_shuffle(spark, base):
     assert "count(distinct" not in positions.holder_count_query(spark, base)._jdf.queryExecution().toString()
     assert {r.holders for r in positions.holder_count_query(spark, base).collect()} == {3}
