@@ -51,16 +51,10 @@ def test_all_dates_of_a_position_lie_in_one_partition(spark, base):
     assert parts_of(positions.current_positions(spark, base), "fund", "ticker") == 1
 
 
-@pytest.mark.parametrize("query", [positions.top_positions_query])
+@pytest.mark.parametrize("query", [positions.top_positions_query, positions.fund_concentration_query])
 def test_snapshots_are_ranked_in_partitions_that_grow_with_the_table(spark, base, query):
-    name = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "-1")
-    try:
-        parts = query(spark, base).rdd.getNumPartitions()
-    finally:
-        spark.conf.set(name, before)
-    assert parts == PARTS_PER_SPLIT * landed_holdings(spark, base).rdd.getNumPartitions()
+    landed = landed_holdings(spark, base)
+    assert query(spark, base).rdd.getNumPartitions() == PARTS_PER_SPLIT * landed.rdd.getNumPartitions()
 
 
 def test_all_holders_of_a_ticker_on_a_date_are_counted_in_one_shuffle(spark, base):
